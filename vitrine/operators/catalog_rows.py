@@ -161,17 +161,27 @@ def distinct_media_rows() -> Column:
 LISTING, HUB, NO_FACETS, NO_PRODUCTS = "listing", "hub", "no_facets", "no_products"
 
 
-def page_kind() -> Column:
-    """What a listing-stage page is: listing, hub, or a sitemap listing to skip."""
+def page_kind_of(root: str) -> Column:
+    """What a listing-stage page is: listing, hub, or a sitemap listing to skip.
+
+    ``root`` names the struct holding the page's listing fields.
+    """
+    def f(name):
+        return F.col(f"{root}.{name}")
+
     return by_profile(
-        card=F.when(F.size(raw("products")) > 0, F.lit(LISTING)).otherwise(F.lit(HUB)),
-        sitemap=F.when(F.size(raw("facets")) == 0, F.lit(NO_FACETS))
-        .when(F.size(raw("products")) == 0, F.lit(NO_PRODUCTS))
+        card=F.when(F.size(f("products")) > 0, F.lit(LISTING)).otherwise(F.lit(HUB)),
+        sitemap=F.when(F.size(f("facets")) == 0, F.lit(NO_FACETS))
+        .when(F.size(f("products")) == 0, F.lit(NO_PRODUCTS))
         .otherwise(F.lit(LISTING)),
-        table=F.when(F.size(raw("subcategories")) > 0, F.lit(HUB)).otherwise(F.lit(LISTING)),
+        table=F.when(F.size(f("subcategories")) > 0, F.lit(HUB)).otherwise(F.lit(LISTING)),
     )
 
 
+def page_kind() -> Column:
+    return page_kind_of("raw")
+
+
 def category_name() -> Column:
     v = first(raw("category"))
     return by_profile(card=strip(v), sitemap=strip(v), table=v)

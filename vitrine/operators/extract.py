@@ -23,6 +23,7 @@ from pyspark.sql import types as T
 
 from vitrine.operators import htmltree
 from vitrine.operators.htmltree import Records, Text
+from vitrine.session import spread
 
 cloudpickle.register_pickle_by_value(htmltree)
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -115,7 +116,7 @@ def extract_fields(
     ``locators`` is ``{field: Text | Records}`` for every row, or
     ``{profile: {field: locator}}`` to locate by the row's ``profile`` column.
     """
-    parsed = pages.withColumn("__parsed", parse_column(locators, html, profile))
+    parsed = spread(pages).withColumn("__parsed", parse_column(locators, html, profile))
     fields = [f.name for f in result_schema(locators).fields if f.name != "error"]
     return parsed.select(
         "*",

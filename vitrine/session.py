@@ -37,3 +37,16 @@ def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> Data
     (adaptive execution then picks the join by the measured size)."""
     n = df.limit(max_rows + 1).count()
     return F.broadcast(df) if n <= max_rows else df
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Give a Python-heavy stage at least one task per core.
+
+    A small table stored as one Parquet row group scans as one partition, which
+    would parse every page in one Python worker. Large inputs already split into
+    many partitions and pass through unchanged, so no shuffle is added at scale.
+    """
+    want = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= want:
+        return df
+    return df.repartition(want)

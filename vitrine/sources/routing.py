@@ -25,6 +25,13 @@ def attach_shop(df: DataFrame, site_profiles: DataFrame, url: str = "url", how:
     return keyed.join(shops, keyed["__host"] == shops["shop_host"], how).drop("__host", "shop_host")
 
 
+def attach_site(df: DataFrame, site_profiles: DataFrame, url: str = "url", how: str = "left") -> DataFrame:
+    """df + site_id of the enabled shop of each row's host."""
+    shops = bounded_broadcast(enabled_shops(site_profiles).select("shop_host", "site_id"))
+    keyed = df.withColumn("__host", urls.host(url))
+    return keyed.join(shops, keyed["__host"] == shops["shop_host"], how).drop("__host", "shop_host")
+
+
 def attach_domain(df: DataFrame, site_profiles: DataFrame, url: str = "url") -> DataFrame:
     """df + domain_url of the enabled shop of each row's host (null when none), rows kept."""
     shops = bounded_broadcast(enabled_shops(site_profiles).select("shop_host", "domain_url"))
