@@ -16,7 +16,10 @@ WS = r"[\s\x{1c}-\x{1f}]"
 _STRIP = rf"(?U)\A{WS}+|{WS}+\z"
 _RUNS = rf"(?U){WS}+"
 
-EMPTY = F.lit("")
+
+def blank() -> Column:
+    """The empty string literal (missing values are '', never null)."""
+    return F.lit("")
 
 
 def col_of(c: Column | str) -> Column:
@@ -36,11 +39,11 @@ def clean(c: Column | str) -> Column:
 
 def first(arr: Column | str, default: Column | None = None) -> Column:
     """First element, or ``''`` (or ``default``) when the array is empty or null."""
-    return F.coalesce(F.try_element_at(col_of(arr), F.lit(1)), EMPTY if default is None else default)
+    return F.coalesce(F.try_element_at(col_of(arr), F.lit(1)), blank() if default is None else default)
 
 
 def last(arr: Column | str) -> Column:
-    return F.coalesce(F.try_element_at(col_of(arr), F.lit(-1)), EMPTY)
+    return F.coalesce(F.try_element_at(col_of(arr), F.lit(-1)), blank())
 
 
 def strip_each(arr: Column | str) -> Column:
@@ -52,7 +55,7 @@ def join(arr: Column | str, sep: str, each=None) -> Column:
     a = col_of(arr)
     if each is not None:
         a = F.transform(a, each)
-    return F.coalesce(F.array_join(a, sep), EMPTY)
+    return F.coalesce(F.array_join(a, sep), blank())
 
 
 def drop_last(arr: Column | str) -> Column:

@@ -15,6 +15,7 @@ import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from vitrine.functions.text import col_of, strip
 
@@ -44,7 +45,7 @@ def _lower_origin(u: Column) -> Column:
     return F.when(origin != "", F.concat(F.lower(origin), F.substr(u, F.length(origin) + 1))).otherwise(u)
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(T.StringType())
 def _urljoin(base: pd.Series, href: pd.Series) -> pd.Series:
     return pd.Series(
         [None if b is None or h is None else urljoin(b, h) for b, h in zip(base, href)],

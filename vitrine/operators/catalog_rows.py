@@ -12,8 +12,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vitrine import profiles as P
-from vitrine.functions.text import EMPTY, first, join, last, regex_all, strip
-from vitrine.operators.products import PROFILE, by_profile, raw
+from vitrine.functions.text import blank, first, join, last, regex_all, strip
+from vitrine.operators.products import profile, by_profile, raw
 from vitrine.schemas import CARD, SITEMAP, TABLE
 
 SPEC = "struct<attribute_group:string,attribute_name:string,attribute_value:string>"
@@ -62,7 +62,7 @@ def spec_plain_rows() -> Column:
     """table_store: every feature row, blank group; first own text of cell 1, all text of cell 2."""
     return F.transform(
         raw("spec_rows"),
-        lambda r: _spec(EMPTY, strip(first(r["name"])), join(r["value"], " ", strip)),
+        lambda r: _spec(blank(), strip(first(r["name"])), join(r["value"], " ", strip)),
     )
 
 
@@ -190,7 +190,7 @@ def category_name() -> Column:
 def listing_trail() -> Column:
     """card_store: the listing's own breadcrumb trail, cleaned like a product trail."""
     crumbs = F.filter(
-        F.transform(raw("trail"), lambda x: strip(F.replace(x, F.lit("\n"), EMPTY))), lambda x: x != ""
+        F.transform(raw("trail"), lambda x: strip(F.replace(x, F.lit("\n"), blank()))), lambda x: x != ""
     )
     return by_profile(card=crumbs, default=_empty("string"))
 
@@ -237,7 +237,7 @@ def price_bound_rows() -> Column:
 
 def is_noise(value: Column) -> Column:
     """sitemap_store facet values that are price ranges or button labels."""
-    return (PROFILE == SITEMAP) & (value.contains("[") | value.contains("Update"))
+    return (profile() == SITEMAP) & (value.contains("[") | value.contains("Update"))
 
 
 def catalog_facet_rows() -> Column:

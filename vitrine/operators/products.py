@@ -12,21 +12,26 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vitrine import profiles as P
-from vitrine.functions.text import EMPTY, clean, drop_last, first, join, last, non_blank, regex_first, strip
+from vitrine.functions.text import blank, clean, drop_last, first, join, last, non_blank, regex_first, strip
 from vitrine.schemas import CARD, PRODUCT_COLUMNS, SITEMAP, TABLE
 
 STAMP_FORMAT = "dd-MM-yyyy hh:mm a"
-PROFILE = F.col("profile")
+
+
+def profile() -> Column:
+    """The row's layout name."""
+    return F.col("profile")
 
 
 def by_profile(card: Column | None = None, sitemap: Column | None = None, table: Column | None = None,
-               default: Column = EMPTY) -> Column:
+               default: Column | None = None) -> Column:
     """One expression per layout, chosen by the row's ``profile``."""
+    default = blank() if default is None else default
     expr = None
     for name, value in ((CARD, card), (SITEMAP, sitemap), (TABLE, table)):
         if value is None:
             continue
-        expr = F.when(PROFILE == name, value) if expr is None else expr.when(PROFILE == name, value)
+        expr = F.when(profile() == name, value) if expr is None else expr.when(profile() == name, value)
     return default if expr is None else expr.otherwise(default)
 
 
@@ -39,20 +44,20 @@ def add_raw_captures(pages: DataFrame, html: str = "html") -> DataFrame:
     h = F.col(html)
     return pages.select(
         "*",
-        F.when(PROFILE == CARD, regex_first(h, P.CARD_AVAILABILITY)).alias("cap_availability"),
-        F.when(PROFILE == SITEMAP, regex_first(h, P.SITEMAP_SKU)).alias("cap_sku"),
-        F.when(PROFILE == SITEMAP, regex_first(h, P.SITEMAP_MPN)).alias("cap_mpn"),
-        F.when(PROFILE == SITEMAP, regex_first(h, P.SITEMAP_GTIN)).alias("cap_gtin"),
-        F.when(PROFILE == TABLE, regex_first(h, P.TABLE_MPN)).alias("cap_table_mpn"),
+        F.when(profile() == CARD, regex_first(h, P.CARD_AVAILABILITY)).alias("cap_availability"),
+        F.when(profile() == SITEMAP, regex_first(h, P.SITEMAP_SKU)).alias("cap_sku"),
+        F.when(profile() == SITEMAP, regex_first(h, P.SITEMAP_MPN)).alias("cap_mpn"),
+        F.when(profile() == SITEMAP, regex_first(h, P.SITEMAP_GTIN)).alias("cap_gtin"),
+        F.when(profile() == TABLE, regex_first(h, P.TABLE_MPN)).alias("cap_table_mpn"),
     )
 
 
 def _without_rrp(x: Column) -> Column:
-    return strip(F.replace(x, F.lit("RRP"), EMPTY))
+    return strip(F.replace(x, F.lit("RRP"), blank()))
 
 
 def _crumb(x: Column) -> Column:
-    return strip(F.replace(x, F.lit("\n"), EMPTY))
+    return strip(F.replace(x, F.lit("\n"), blank()))
 
 
 # Field expressions -----------------------------------------------------------
@@ -64,7 +69,7 @@ def title() -> Column:
 
 def sku() -> Column:
     located = strip(first(raw("sku")))
-    return by_profile(card=located, sitemap=F.coalesce(strip(F.col("cap_sku")), EMPTY), table=located)
+    return by_profile(card=located, sitemap=F.coalesce(strip(F.col("cap_sku")), blank()), table=located)
 
 
 def parent_sku() -> Column:
@@ -73,13 +78,13 @@ def parent_sku() -> Column:
 
 def mfg_number() -> Column:
     return by_profile(
-        sitemap=F.coalesce(F.replace(strip(F.col("cap_mpn")), F.lit("n/a"), EMPTY), EMPTY),
-        table=F.coalesce(F.col("cap_table_mpn"), EMPTY),
+        sitemap=F.coalesce(F.replace(strip(F.col("cap_mpn")), F.lit("n/a"), blank()), blank()),
+        table=F.coalesce(F.col("cap_table_mpn"), blank()),
     )
 
 
 def gtin() -> Column:
-    return by_profile(sitemap=F.coalesce(strip(F.col("cap_gtin")), EMPTY))
+    return by_profile(sitemap=F.coalesce(strip(F.col("cap_gtin")), blank()))
 
 
 def brand() -> Column:
@@ -108,7 +113,7 @@ def strike_price() -> Column:
     return by_profile(
         card=joined,
         sitemap=joined,
-        table=F.when(market == price(), EMPTY).otherwise(market),
+        table=F.when(market == price(), blank()).otherwise(market),
     )
 
 
@@ -151,7 +156,7 @@ def inherited_trail(listing_trail: Column) -> Column:
     """card_store takes the listing's trail when it has one, else its own; others their own."""
     own = own_trail()
     listing = F.coalesce(listing_trail, F.array().cast("array<string>"))
-    return F.when((PROFILE == CARD) & (F.size(listing) > 0), listing).otherwise(own)
+    return F.when((profile() == CARD) & (F.size(listing) > 0), listing).otherwise(own)
 
 
 def end_category(trail: Column) -> Column:
@@ -161,7 +166,7 @@ def end_category(trail: Column) -> Column:
 def breadcrumbs(trail: Column) -> Column:
     """The trail joined by '|' (card, sitemap) or '>' (table)."""
     pipe = F.array_join(trail, P.CARD_PROFILE.trail_sep)
-    return F.coalesce(by_profile(card=pipe, sitemap=pipe, table=F.array_join(trail, P.TABLE_PROFILE.trail_sep)), EMPTY)
+    return F.coalesce(by_profile(card=pipe, sitemap=pipe, table=F.array_join(trail, P.TABLE_PROFILE.trail_sep)), blank())
 
 
 def meta_title() -> Column:
@@ -199,7 +204,7 @@ def time_strap(fetched_at: Column, run_ts: Column) -> Column:
 def product_row(trail: Column, run_ts: Column) -> list[Column]:
     """The 31 product columns, in catalog order (``domain_url`` must be a column already)."""
     values = {
-        "domain_url": F.coalesce(F.col("domain_url"), EMPTY),
+        "domain_url": F.coalesce(F.col("domain_url"), blank()),
         "product_url": F.col("url"),
         "sku": sku(),
         "mfg_number": mfg_number(),
@@ -223,7 +228,7 @@ def product_row(trail: Column, run_ts: Column) -> list[Column]:
         "ratings": ratings(),
         "reviews": reviews(),
     }
-    return [values.get(name, EMPTY).alias(name) for name in PRODUCT_COLUMNS]
+    return [values.get(name, blank()).alias(name) for name in PRODUCT_COLUMNS]
 
 
 # Quarantine ------------------------------------------------------------------
@@ -236,7 +241,7 @@ def reject_reason(listing_trail: Column) -> Column:
     trail = inherited_trail(listing_trail)
     return (
         F.when(F.col("error").isNotNull(), F.lit(PARSE_ERROR))
-        .when((PROFILE == SITEMAP) & F.col("cap_sku").isNull(), F.lit(NO_SKU))
+        .when((profile() == SITEMAP) & F.col("cap_sku").isNull(), F.lit(NO_SKU))
         .when(F.size(trail) == 0, F.lit(NO_BREADCRUMBS))
     )
 

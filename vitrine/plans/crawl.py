@@ -14,7 +14,7 @@ Jobs below take ``(spark, tables_dir)`` and return DataFrames.
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import datetime, timezone
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from vitrine import profiles as P
 from vitrine.functions import urls
-from vitrine.functions.text import EMPTY
+from vitrine.functions.text import blank
 from vitrine.operators import catalog_rows as CR
 from vitrine.operators import graph
 from vitrine.operators import products as PR
@@ -31,7 +31,7 @@ from vitrine.operators.links import XML, category_entries, page_edges, sitemap_e
 from vitrine.plans import staged as ST
 from vitrine.schemas import CARD, PRODUCT_COLUMNS, SITEMAP, TABLE
 from vitrine.sources import routing
-from vitrine.sources.tables import fetch_order, read_table
+from vitrine.sources.tables import HOST_SQL, fetch_order, read_table
 
 STAGES = ("seed", "listing", "product")
 
@@ -61,7 +61,7 @@ def parse_pages(routed: DataFrame) -> DataFrame:
     ``seed``, ``listing`` and ``raw`` (product) structs; drop the body."""
     with_caps = PR.add_raw_captures(routed).withColumn(
         "sitemap_locs",
-        F.when((F.col("content_type") == XML) & (PR.PROFILE == SITEMAP), sitemap_locations("html"))
+        F.when((F.col("content_type") == XML) & (PR.profile() == SITEMAP), sitemap_locations("html"))
         .otherwise(F.array().cast("array<string>")),
     )
     locators = P.merged_locators(STAGES)
@@ -195,7 +195,7 @@ class Crawl:
         nodes = self.nodes.where(F.col("stage").isin("listing", "hub")).select("profile", "stage", "url")
         joined = nodes.join(self.pages, ["profile", "url"])
         as_listing = (F.col("stage") == "listing") | (
-            (PR.PROFILE == TABLE) & (F.size(F.col("listing.subcategories")) == 0)
+            (PR.profile() == TABLE) & (F.size(F.col("listing.subcategories")) == 0)
         )
         return joined.where(as_listing).drop("raw").withColumnRenamed("listing", "raw").dropDuplicates(["url"])
 
@@ -207,7 +207,7 @@ class Crawl:
         Columns: site_id, profile, url, stage, reason."""
         q = ST.quarantine(self.visited_products())
         quarantined = q.select("profile", "url", F.lit("product").alias("stage"), "reason").dropDuplicates()
-        skipped = ST.skipped(self.listing_pages().where(PR.PROFILE == SITEMAP)).select(
+        skipped = ST.skipped(self.listing_pages().where(PR.profile() == SITEMAP)).select(
             "profile", "url", "stage", "reason"
         )
         all_rejects = quarantined.unionByName(skipped).unionByName(self.missing_pages())
@@ -229,6 +229,48 @@ class Crawl:
 # Jobs ----------------------------------------------------------------------------
 
 
+def extract_catalog(spark: SparkSession, tables_dir: str, out: str, run_date=None,
+                    run_ts: datetime | None = None) -> dict[str, str]:
+    """The whole batch job: walk every enabled shop, extract the catalog, write it under ``out``.
+
+    Products, specifications, media and facets go to ``out/<table>`` partitioned by
+    shop and run date (a rerun of the day replaces that day); rejects, including
+    pages of unknown shops, are appended to ``out/rejects`` partitioned by reason.
+    Returns the folder of each table.
+    """
+    from vitrine.sources.sinks import write_catalog, write_rejects
+
+    run_ts = run_ts or datetime.now(timezone.utc)
+    run_date = run_date or run_ts.date()
+    crawl = Crawl(spark, tables_dir)
+    tables = {
+        "products": crawl.products(run_ts).drop("page_id"),
+        "specifications": crawl.specifications().drop("page_id"),
+        "media": crawl.media().drop("page_id"),
+        "facets": crawl.facets(),
+    }
+    paths = {}
+    for name, df in tables.items():
+        paths[name] = f"{out.rstrip('/')}/{name}"
+        write_catalog(df, paths[name], run_date)
+    rejects = crawl.rejects().drop("site_id").unionByName(crawl.unsupported.drop("page_id"))
+    paths["rejects"] = f"{out.rstrip('/')}/rejects"
+    write_rejects(rejects.withColumn("run_date", F.lit(run_date).cast("date")), paths["rejects"])
+    return paths
+
+
+def extract_catalog_job(spark, tables_dir):
+    """Run the batch catalog job into a fresh folder; return the products read back."""
+    from vitrine.session import fresh_dir
+    from vitrine.sources.sinks import read_catalog
+    from pyspark.sql import types as T
+
+    paths = extract_catalog(spark, tables_dir, fresh_dir(spark, "extract-catalog"))
+    schema = T.StructType([T.StructField(c, T.StringType()) for c in PRODUCT_COLUMNS]
+                          + [T.StructField("run_date", T.DateType())])
+    return read_catalog(spark, paths["products"], schema)
+
+
 def dedupe_pages_job(spark, tables_dir):
     return dedupe_pages(read_table(spark, tables_dir, "shop_pages"))
 
@@ -367,4 +409,42 @@ def site_crawl_summary_job(spark, tables_dir):
     return out.select("site_id", *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in counts])
 
 
-__all__ = ["Crawl", "dedupe_pages", "CARD", "EMPTY", "PRODUCT_COLUMNS", "CR"]
+__all__ = ["Crawl", "dedupe_pages", "CARD", "blank()", "PRODUCT_COLUMNS", "CR"]
+
+
+# DuckDB SQL stating what some crawl jobs return (tables registered as views by name).
+DEDUPE_PAGES_SQL = """
+SELECT url, page_id, fetched_at, html FROM (
+    SELECT split_part(url, '#', 1) AS url, page_id, fetched_at, html,
+           row_number() OVER (PARTITION BY split_part(url, '#', 1)
+                              ORDER BY fetched_at DESC NULLS LAST, page_id DESC) AS rn
+    FROM shop_pages) WHERE rn = 1
+"""
+
+ROUTE_PAGES_SQL = f"""
+SELECT p.page_id, p.url, s.site_id, s.profile, s.domain_url
+FROM (SELECT page_id, url, {HOST_SQL} AS host FROM shop_pages) p
+JOIN site_profiles s ON p.host = lower(s.host) AND s.enabled
+"""
+
+SEED_FRONTIER_SQL = f"""
+WITH d AS ({DEDUPE_PAGES_SQL}),
+s AS (SELECT c.start_id, c.site_id, split_part(c.url, '#', 1) AS url
+      FROM crawl_starts c JOIN site_profiles p ON c.site_id = p.site_id AND p.enabled)
+SELECT s.start_id, s.site_id, d.page_id, s.url, 'seed' AS stage FROM s JOIN d ON s.url = d.url
+"""
+
+SITEMAP_URLS_SQL = """
+WITH t AS (SELECT url AS src_url, regexp_extract_all(html, '<loc>(.*?)</loc>', 1) AS locs
+           FROM shop_pages WHERE content_type = 'application/xml' AND html IS NOT NULL),
+e AS (SELECT src_url, locs, unnest(generate_series(1, len(locs))) AS i FROM t)
+SELECT src_url, CAST(i - 1 AS INTEGER) AS pos,
+       replace(replace(replace(replace(replace(locs[i], '&lt;', '<'), '&gt;', '>'), '&quot;', '"'),
+               '&apos;', chr(39)), '&amp;', '&') AS url
+FROM e
+"""
+
+CATEGORY_URLS_SQL = f"""
+SELECT src_url, pos, url, split_part(url, '#', 1) AS dst_url
+FROM ({SITEMAP_URLS_SQL}) WHERE strpos(url, '.html') = 0
+"""

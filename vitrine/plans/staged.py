@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from vitrine import profiles as P
 from vitrine.functions import urls
-from vitrine.functions.text import EMPTY, first
+from vitrine.functions.text import blank, clean_text, first
 from vitrine.operators import catalog_rows as CR
 from vitrine.operators import products as PR
 from vitrine.operators.extract import extract_fields
@@ -25,7 +25,9 @@ from vitrine.schemas import CARD, MEDIA_COLUMNS, PRODUCT_COLUMNS, SITEMAP, TABLE
 from vitrine.sources.routing import attach_domain
 from vitrine.sources.tables import read_table
 
-ROW_TRAIL = F.col("trail")
+def row_trail() -> Column:
+    """The breadcrumb trail a staged row inherited from its listing."""
+    return F.col("trail")
 
 
 def run_timestamp(ts: datetime | None = None) -> Column:
@@ -55,7 +57,7 @@ def _fields(parsed: DataFrame, **cols: Column) -> DataFrame:
 
 def usable(parsed: DataFrame) -> DataFrame:
     """Product pages no quarantine test rejects (bad_spec pages stay usable)."""
-    return parsed.where(PR.reject_reason(ROW_TRAIL).isNull())
+    return parsed.where(PR.reject_reason(row_trail()).isNull())
 
 
 # Product fields ----------------------------------------------------------------
@@ -67,7 +69,7 @@ def product_titles(spark, tables_dir):
 
 def product_skus(spark, tables_dir):
     parsed = staged_products(spark, tables_dir)
-    found = parsed.where(~((PR.PROFILE == SITEMAP) & F.col("cap_sku").isNull()))
+    found = parsed.where(~((PR.profile() == SITEMAP) & F.col("cap_sku").isNull()))
     return _fields(found, sku=PR.sku(), parent_sku=PR.parent_sku())
 
 
@@ -128,14 +130,14 @@ def product_ratings(spark, tables_dir):
 
 def category_paths(spark, tables_dir):
     parsed = staged_products(spark, tables_dir)
-    kept = parsed.where(F.coalesce(PR.reject_reason(ROW_TRAIL), EMPTY) != PR.NO_BREADCRUMBS)
-    trail = PR.inherited_trail(ROW_TRAIL)
+    kept = parsed.where(F.coalesce(PR.reject_reason(row_trail()), blank()) != PR.NO_BREADCRUMBS)
+    trail = PR.inherited_trail(row_trail())
     return _fields(kept, end_category=PR.end_category(trail), breadcrumbs=PR.breadcrumbs(trail))
 
 
 def inherit_breadcrumbs(spark, tables_dir):
-    parsed = staged_products(spark, tables_dir).where(PR.PROFILE == CARD)
-    trail = PR.inherited_trail(ROW_TRAIL)
+    parsed = staged_products(spark, tables_dir).where(PR.profile() == CARD)
+    trail = PR.inherited_trail(row_trail())
     return parsed.select(
         "page_id", trail.alias("trail"), PR.end_category(trail).alias("end_category"),
         PR.breadcrumbs(trail).alias("breadcrumbs"),
@@ -145,14 +147,14 @@ def inherit_breadcrumbs(spark, tables_dir):
 def stamp_provenance(spark, tables_dir, run_ts: datetime | None = None):
     parsed = attach_domain(staged_products(spark, tables_dir), read_table(spark, tables_dir, "site_profiles"))
     return parsed.select(
-        "page_id", F.coalesce("domain_url", EMPTY).alias("domain_url"), F.col("url").alias("product_url"),
+        "page_id", F.coalesce("domain_url", blank()).alias("domain_url"), F.col("url").alias("product_url"),
         PR.time_strap(F.col("fetched_at"), run_timestamp(run_ts)).alias("time_strap"),
     )
 
 
 def product_rows(parsed: DataFrame, run_ts: datetime | None = None) -> DataFrame:
     """The 31-column product row (plus page_id) of each usable parsed product page."""
-    trail = PR.inherited_trail(ROW_TRAIL)
+    trail = PR.inherited_trail(row_trail())
     return usable(parsed).select("page_id", *PR.product_row(trail, run_timestamp(run_ts)))
 
 
@@ -170,7 +172,7 @@ def product_feed(spark, tables_dir):
 def quarantine(parsed: DataFrame) -> DataFrame:
     """Rejects of parsed product pages: the first failing test per page, plus bad_spec for
     usable pages whose specification is malformed (their product is kept)."""
-    reason = PR.reject_reason(ROW_TRAIL)
+    reason = PR.reject_reason(row_trail())
     primary = parsed.where(reason.isNotNull()).select("page_id", "url", "profile", reason.alias("reason"))
     bad = parsed.where(reason.isNull() & PR.has_bad_spec()).select(
         "page_id", "url", "profile", F.lit(PR.BAD_SPEC).alias("reason")
@@ -185,7 +187,7 @@ def quarantine_products(spark, tables_dir):
 def brand_counts(spark, tables_dir):
     parsed = attach_domain(usable(staged_products(spark, tables_dir)), read_table(spark, tables_dir, "site_profiles"))
     return (
-        parsed.select(F.coalesce("domain_url", EMPTY).alias("domain_url"), PR.brand().alias("brand"), "url")
+        parsed.select(F.coalesce("domain_url", blank()).alias("domain_url"), PR.brand().alias("brand"), "url")
         .groupBy("domain_url", "brand")
         .agg(F.count_distinct("url").alias("products"))
     )
@@ -195,7 +197,7 @@ def brand_counts(spark, tables_dir):
 
 
 def _specs_of(spark, tables_dir, profile: str, rows: Column) -> DataFrame:
-    parsed = staged_products(spark, tables_dir).where(PR.PROFILE == profile)
+    parsed = staged_products(spark, tables_dir).where(PR.profile() == profile)
     return CR.explode_specs(parsed, rows, ["page_id"])
 
 
@@ -242,15 +244,15 @@ def distinct_media(spark, tables_dir):
 def media_table(parsed: DataFrame) -> DataFrame:
     """Catalog media rows of usable parsed product pages (``domain_url`` must be present)."""
     return usable(parsed).select(
-        F.coalesce("domain_url", EMPTY).alias("domain_url"), F.col("url").alias("product_url"),
+        F.coalesce("domain_url", blank()).alias("domain_url"), F.col("url").alias("product_url"),
         PR.sku().alias("sku"), "page_id", F.inline(CR.media_rows()),
-    ).select(*[c if c != "media_name" else EMPTY.alias("media_name") for c in MEDIA_COLUMNS], "page_id")
+    ).select(*[c if c != "media_name" else blank().alias("media_name") for c in MEDIA_COLUMNS], "page_id")
 
 
 def spec_table(parsed: DataFrame) -> DataFrame:
     """Catalog specification rows of usable parsed product pages."""
     return usable(parsed).select(
-        F.coalesce("domain_url", EMPTY).alias("domain_url"), F.col("url").alias("product_url"),
+        F.coalesce("domain_url", blank()).alias("domain_url"), F.col("url").alias("product_url"),
         PR.sku().alias("sku"), "page_id", F.inline(CR.spec_rows()),
     )
 
@@ -295,7 +297,7 @@ def classify_pages(spark, tables_dir):
 def skipped(parsed_listings: DataFrame) -> DataFrame:
     kind = CR.page_kind()
     return (
-        parsed_listings.where((PR.PROFILE == SITEMAP) & kind.isin(CR.NO_FACETS, CR.NO_PRODUCTS))
+        parsed_listings.where((PR.profile() == SITEMAP) & kind.isin(CR.NO_FACETS, CR.NO_PRODUCTS))
         .select("profile", "url", F.lit("listing").alias("stage"), kind.alias("reason"))
         .dropDuplicates(["url", "reason"])
     )
@@ -307,9 +309,9 @@ def skipped_listings(spark, tables_dir):
 
 def facet_table(parsed_listings: DataFrame) -> DataFrame:
     """Catalog facet rows of listing pages that are not skipped (``domain_url`` must be present)."""
-    kept = parsed_listings.where(~((PR.PROFILE == SITEMAP) & (CR.page_kind() != CR.LISTING)))
+    kept = parsed_listings.where(~((PR.profile() == SITEMAP) & (CR.page_kind() != CR.LISTING)))
     return kept.select(
-        F.coalesce("domain_url", EMPTY).alias("domain_url"), F.col("url").alias("category_url"),
+        F.coalesce("domain_url", blank()).alias("domain_url"), F.col("url").alias("category_url"),
         CR.category_name().alias("category_name"), F.inline(CR.catalog_facet_rows()),
     )
 
@@ -329,7 +331,7 @@ def facet_value_counts(spark, tables_dir):
 
 def _listing_edges_ok(parsed: DataFrame) -> Column:
     """sitemap listings give edges only when classified 'listing'."""
-    return ~((PR.PROFILE == SITEMAP) & (CR.page_kind() != CR.LISTING))
+    return ~((PR.profile() == SITEMAP) & (CR.page_kind() != CR.LISTING))
 
 
 def product_links(spark, tables_dir):
@@ -367,6 +369,12 @@ def late_arrivals(spark, tables_dir):
     )
 
 
+def clean_text_job(spark, tables_dir):
+    """Normalised document text: newlines deleted, whitespace runs collapsed, stripped."""
+    docs = spark.read.parquet(f"{tables_dir}/documents.parquet").select("doc_id", "text")
+    return clean_text(docs, "text").select("doc_id", "cleaned")
+
+
 def extract_fields_job(spark, tables_dir):
     """The generic extractor over staged pages: each row's layout locators for its stage."""
     staged = staged_pages(spark, tables_dir)
@@ -378,3 +386,21 @@ def extract_fields_job(spark, tables_dir):
             parsed.select("page_id", "url", "profile", "stage", "error", F.to_json("fields").alias("fields"))
         )
     return parts[0].unionByName(parts[1]).dropDuplicates(["page_id"])
+
+
+# DuckDB SQL stating what some of these jobs return (tables registered as views by name).
+LATE_ARRIVALS_SQL = """
+WITH d AS (SELECT DISTINCT page_id, profile, stage, fetched_at, arrived_at FROM page_stream)
+SELECT profile, stage,
+       count(*) FILTER (WHERE arrived_at - fetched_at > INTERVAL 24 HOURS) AS late,
+       count(*) AS total,
+       count(*) FILTER (WHERE fetched_at IS NULL) AS no_time
+FROM d GROUP BY profile, stage
+"""
+
+CLEAN_TEXT_SQL = r"""
+SELECT doc_id,
+       regexp_replace(regexp_replace(replace(text, chr(10), ''), '[\s\p{Z}\x0b\x1c-\x1f\x85]+', ' ', 'g'),
+                      '^ | $', '', 'g') AS cleaned
+FROM documents
+"""

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,13 +16,17 @@ BROADCAST_MAX_ROWS = 100_000
 def checkpoint_dir(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder, from ``spark.checkpoint.dir``.
 
-    Raises when the session names none: lineage cuts and job outputs must go to
-    storage every executor can reach.
+    On a cluster it raises when the session names none: lineage cuts and job
+    outputs must go to storage every executor can reach. A local session without
+    the setting gets a new folder of its own.
     """
     sc = spark.sparkContext
     found = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not found:
-        raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder")
+        if not sc.master.startswith("local"):
+            raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder")
+        # A single-machine session has no other executors, so a folder of its own will do.
+        found = tempfile.mkdtemp(prefix="vitrine-checkpoints-")
     if sc.getCheckpointDir() is None:
         sc.setCheckpointDir(found)
     return sc.getCheckpointDir() or found
@@ -46,6 +51,8 @@ def spread(df: DataFrame) -> DataFrame:
     would parse every page in one Python worker. Large inputs already split into
     many partitions and pass through unchanged, so no shuffle is added at scale.
     """
+    if df.isStreaming:
+        return df
     want = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() >= want:
         return df

@@ -59,3 +59,15 @@ def scan_pages_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def fetch_order() -> list:
     """Latest fetch first: null fetch times count as oldest, ties go to the larger page_id."""
     return [F.col("fetched_at").desc_nulls_last(), F.col("page_id").desc()]
+
+
+# DuckDB SQL stating what ``scan_pages`` returns (tables registered as views by name).
+HOST_SQL = (
+    "CASE WHEN strpos(url, '://') > 0 THEN lower(regexp_replace(regexp_replace("
+    "regexp_extract(url, '://([^/?#]*)', 1), '^.*@', ''), ':[0-9]*$', '')) END"
+)
+
+SCAN_PAGES_SQL = f"""
+SELECT page_id, url, {HOST_SQL} AS host, html, fetched_at
+FROM shop_pages
+"""
