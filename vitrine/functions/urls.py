@@ -13,7 +13,7 @@ from urllib.parse import urljoin
 
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -53,30 +53,36 @@ def _urljoin(base: pd.Series, href: pd.Series) -> pd.Series:
     )
 
 
-def resolve(base: Column | str, href: Column | str) -> Column:
-    """``href`` resolved against ``base`` (RFC 3986), fragment removed, scheme and host lower case.
+def with_resolved(df: DataFrame, base: str, href: str, into: str) -> DataFrame:
+    """df + ``into``: ``href`` resolved against ``base`` (RFC 3986), fragment removed,
+    scheme and host lower case. Leading and trailing whitespace of ``href`` is ignored;
+    an empty href gives the base.
 
-    Leading and trailing whitespace of ``href`` is ignored; an empty href gives the base.
+    Built in steps of named columns so that each regex runs once per row (Catalyst
+    does not inline non-trivial expressions that are referenced more than once).
     """
-    b = identity(col_of(base))
-    h = strip(col_of(href))
-    origin = F.regexp_extract(b, _ORIGIN, 1)
-    scheme = F.regexp_extract(b, r"^([A-Za-z][A-Za-z0-9+.\-]*):", 1)
-    no_query = F.substring_index(b, "?", 1)
-    simple_path = ~h.rlike(_DOT_SEGMENT)
+    tmp = [f"__{into}_{k}" for k in ("b", "h", "origin", "scheme", "simple", "fast", "slow")]
+    b, h, origin, scheme, simple, fast, slow = (F.col(c) for c in tmp)
+    step1 = df.withColumns({tmp[0]: identity(F.col(base)), tmp[1]: strip(F.col(href))})
+    step2 = step1.withColumns({
+        tmp[2]: F.regexp_extract(b, _ORIGIN, 1),
+        tmp[3]: F.regexp_extract(b, r"^([A-Za-z][A-Za-z0-9+.\-]*):", 1),
+        tmp[4]: ~h.rlike(_DOT_SEGMENT),
+    })
     rules = [
         (h == "", b),
         (h.startswith("#"), b),
-        (h.rlike(_ABSOLUTE) & simple_path & h.contains("://"), h),
-        (h.startswith("//") & (scheme != "") & simple_path, F.concat(scheme, F.lit(":"), h)),
-        (h.startswith("/") & ~h.startswith("//") & (origin != "") & simple_path, F.concat(origin, h)),
-        (h.startswith("?") & (origin != ""), F.concat(no_query, h)),
+        (h.rlike(_ABSOLUTE) & simple & h.contains("://"), h),
+        (h.startswith("//") & (scheme != "") & simple, F.concat(scheme, F.lit(":"), h)),
+        (h.startswith("/") & ~h.startswith("//") & (origin != "") & simple, F.concat(origin, h)),
+        (h.startswith("?") & (origin != ""), F.concat(F.substring_index(b, "?", 1), h)),
     ]
-    handled = F.lit(False)
-    joined = None
+    chain = None
     for cond, value in rules:
-        handled = handled | F.coalesce(cond, F.lit(False))
-        joined = F.when(cond, value) if joined is None else joined.when(cond, value)
+        chain = F.when(cond, value) if chain is None else chain.when(cond, value)
+    step3 = step2.withColumn(tmp[5], chain)
     # Python sees only the rows no rule above handles; the others pass nulls.
-    python_join = _urljoin(F.when(~handled, b), F.when(~handled, h))
-    return _lower_origin(identity(joined.otherwise(python_join)))
+    unhandled = fast.isNull() & b.isNotNull() & h.isNotNull()
+    step4 = step3.withColumn(tmp[6], _urljoin(F.when(unhandled, b), F.when(unhandled, h)))
+    step5 = step4.withColumn(into, identity(F.coalesce(fast, slow)))
+    return step5.withColumn(into, _lower_origin(F.col(into))).drop(*tmp)

@@ -308,10 +308,11 @@ def resolve_links_job(spark, tables_dir):
     """Every anchor with an href on every stored page, resolved against the page (or its <base>)."""
     pages = read_table(spark, tables_dir, "shop_pages").where(F.col("html").isNotNull())
     parsed = extract_fields(pages.select("page_id", "url", "html"), P.ANCHORS).drop("html")
-    base = F.coalesce(F.try_element_at(F.col("raw.base"), F.lit(1)), F.col("url"))
-    base = urls.resolve(F.col("url"), base)
-    return parsed.select("page_id", base.alias("base"), F.posexplode("raw.anchors").alias("pos", "href")).select(
-        "page_id", F.col("pos").cast("int").alias("pos"), "href", urls.resolve(F.col("base"), F.col("href")).alias("dst_url")
+    with_base = parsed.withColumn("base_href", F.coalesce(F.try_element_at(F.col("raw.base"), F.lit(1)), F.lit("")))
+    with_base = urls.with_resolved(with_base, "url", "base_href", "base")
+    anchors = with_base.select("page_id", "base", F.posexplode("raw.anchors").alias("pos", "href"))
+    return urls.with_resolved(anchors, "base", "href", "dst_url").select(
+        "page_id", F.col("pos").cast("int").alias("pos"), "href", "dst_url"
     )
 
 

@@ -340,8 +340,8 @@ def product_links(spark, tables_dir):
         F.col("url").alias("src_url"), CR.listing_trail().alias("trail"),
         F.posexplode(PR.raw("products")).alias("pos", "href"),
     )
-    return edges.select(
-        "src_url", F.col("pos").cast("int").alias("pos"), urls.resolve("src_url", "href").alias("dst_url"),
+    return urls.with_resolved(edges, "src_url", "href", "dst_url").select(
+        "src_url", F.col("pos").cast("int").alias("pos"), "dst_url",
         F.lit("product").alias("dst_stage"), F.lit("product").alias("kind"), "trail",
     )
 
@@ -349,9 +349,9 @@ def product_links(spark, tables_dir):
 def next_page_links(spark, tables_dir):
     parsed = staged_listings(spark, tables_dir)
     nxt = first(PR.raw("next"))
-    return parsed.where(_listing_edges_ok(parsed) & (nxt != "")).select(
-        F.col("url").alias("src_url"), urls.resolve(F.col("url"), nxt).alias("dst_url"),
-        F.lit("listing").alias("dst_stage"), F.lit("next").alias("kind"),
+    found = parsed.where(_listing_edges_ok(parsed) & (nxt != "")).select(F.col("url").alias("src_url"), nxt.alias("href"))
+    return urls.with_resolved(found, "src_url", "href", "dst_url").select(
+        "src_url", "dst_url", F.lit("listing").alias("dst_stage"), F.lit("next").alias("kind"),
     )
 
 
