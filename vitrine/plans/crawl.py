@@ -29,7 +29,7 @@ from vitrine.operators import products as PR
 from vitrine.operators.extract import extract_fields
 from vitrine.operators.links import XML, category_entries, page_edges, sitemap_entries, sitemap_locations
 from vitrine.plans import staged as ST
-from vitrine.schemas import CARD, PRODUCT_COLUMNS, SITEMAP, TABLE
+from vitrine.schemas import CARD, LINK_COLUMNS, PRODUCT_COLUMNS, SITEMAP, TABLE
 from vitrine.sources import routing
 from vitrine.sources.tables import HOST_SQL, fetch_order, read_table
 
@@ -374,16 +374,24 @@ def follow_links_job(spark, tables_dir):
 def extract_links_job(spark, tables_dir):
     """Link graph of the staged listings (product, next, subcategory) and of the stored
     start pages (menu and sitemap edges)."""
-    listings = ST.staged_listings(spark, tables_dir)
+    listings = ST.staged_listings(spark, tables_dir).withColumn(
+        "read_as", F.when(CR.page_kind() == CR.HUB, F.lit("hub")).otherwise(F.lit("listing"))
+    )
     crawl = Crawl(spark, tables_dir)
     staged_edges = page_edges(
         listings.withColumn("listing", F.col("raw"))
         .withColumn("seed", F.struct(F.array().cast("array<string>").alias("nav")))
         .withColumn("sitemap_locs", F.array().cast("array<string>"))
-    ).where(F.col("src_stage") == "listing")
+    )
+    # A staged table-store hub gives its subcategory links; every other page its listing links.
+    kinds = listings.select(F.col("url").alias("src_url"), "profile", "read_as").dropDuplicates(["src_url", "profile"])
+    staged_edges = staged_edges.join(kinds, ["src_url", "profile"]).where(
+        (F.col("src_stage") == F.col("read_as"))
+        | ((F.col("read_as") == "hub") & (F.col("profile") != TABLE) & (F.col("src_stage") == "listing"))
+    ).select(*LINK_COLUMNS)
     seeds = crawl.seeds.select(F.col("url").alias("src_url")).distinct()
     seed_edges = crawl.edges.where(F.col("src_stage") == "seed").join(seeds, "src_url").drop("dst_exists")
-    return staged_edges.unionByName(seed_edges)
+    return staged_edges.unionByName(seed_edges.select(*LINK_COLUMNS))
 
 
 def catalog_product_visits_job(spark, tables_dir):
