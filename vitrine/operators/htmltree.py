@@ -13,6 +13,7 @@ Spark's Python workers; it imports nothing from Spark.
 
 from __future__ import annotations
 
+from bisect import bisect_right
 from dataclasses import dataclass, field
 from html.parser import HTMLParser
 
@@ -47,13 +48,27 @@ class Node:
 
 
 class Document:
-    """Parsed page: a root node plus every element in document order."""
+    """Parsed page: a root node, every element in document order, and an index by tag."""
 
-    __slots__ = ("root", "elements")
+    __slots__ = ("root", "elements", "_by_tag")
 
     def __init__(self, root, elements):
         self.root = root
         self.elements = elements
+        self._by_tag = None
+
+    def tagged(self, tag):
+        """(positions, elements) of one tag, in document order."""
+        if self._by_tag is None:
+            index = {}
+            for el in self.elements:
+                entry = index.get(el.tag)
+                if entry is None:
+                    entry = index[el.tag] = ([], [])
+                entry[0].append(el.pos)
+                entry[1].append(el)
+            self._by_tag = index
+        return self._by_tag.get(tag, ((), ()))
 
 
 class _Builder(HTMLParser):
@@ -236,10 +251,15 @@ def _test(node, step):
     return True
 
 
-def _axis(doc, node, axis):
+def _axis(doc, node, axis, tag=None):
     if axis == "desc":
         if node.end < node.pos + 1:
             return []
+        if isinstance(tag, str):
+            positions, elements = doc.tagged(tag)
+            lo = bisect_right(positions, node.pos)
+            hi = bisect_right(positions, node.end)
+            return elements[lo:hi]
         return doc.elements[node.pos + 1 : node.end + 1]
     if axis == "child":
         return [c for c in node.children if c.tag[0] != "#"]
@@ -272,7 +292,7 @@ def select(doc, context, path):
     for step in path:
         seen = {}
         for node in current:
-            matched = [n for n in _axis(doc, node, step.axis) if _test(n, step)]
+            matched = [n for n in _axis(doc, node, step.axis, step.tag) if _test(n, step)]
             if step.index is not None:
                 matched = matched[step.index - 1 : step.index]
             for n in matched:
