@@ -165,10 +165,15 @@ class Crawl:
         )
         return hits.join(targets, "product_url").where(F.col("__p") == F.col("profile")).drop("__p")
 
-    def visited_products(self) -> DataFrame:
-        """Parsed product page per visit (the edge's trail as ``trail``)."""
+    @cached_property
+    def visited(self) -> DataFrame:
+        """Parsed product page per visit (the edge's trail as ``trail``), materialized once:
+        products, specifications, media and rejects all read it."""
         v = self.visits.select("page_id", "src_url", "pos", F.col("edge_trail").alias("trail"))
-        return v.join(self.pages, "page_id")
+        return v.join(self.pages, "page_id").checkpoint()
+
+    def visited_products(self) -> DataFrame:
+        return self.visited
 
     # Outputs -----------------------------------------------------------------
 
