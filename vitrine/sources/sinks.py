@@ -32,10 +32,11 @@ def write_catalog(df: DataFrame, path: str, run_date=None, fmt: str = "parquet")
         if run_date is None:
             raise ValueError("rows carry no run_date and none was given")
         df = df.withColumn("run_date", F.lit(run_date).cast("date"))
-    # One writer per (shop, day): each partition folder gets one file. The key
-    # includes the day, so even a shop holding a third of all rows is spread out.
+    # Rebalance on the partition columns: adaptive execution sizes the write tasks,
+    # splitting a (shop, day) that holds a large share of the rows into several
+    # tasks and merging small ones, so each folder gets few, well-sized files.
     writer = (
-        df.repartition(*CATALOG_PARTITIONS).write.mode("overwrite")
+        df.hint("rebalance", *CATALOG_PARTITIONS).write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*CATALOG_PARTITIONS)
         .format(fmt)
@@ -62,7 +63,7 @@ def read_catalog(spark: SparkSession, path: str, schema: T.StructType, fmt: str
 
 def write_rejects(rejects: DataFrame, path: str) -> None:
     """Append one run's rejects to the log under ``path``, partitioned by reason."""
-    rejects.write.mode("append").partitionBy("reason").parquet(path)
+    rejects.hint("rebalance", "reason").write.mode("append").partitionBy("reason").parquet(path)
 
 
 def read_rejects(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
