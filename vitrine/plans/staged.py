@@ -376,16 +376,17 @@ def clean_text_job(spark, tables_dir):
 
 
 def extract_fields_job(spark, tables_dir):
-    """The generic extractor over staged pages: each row's layout locators for its stage."""
-    staged = staged_pages(spark, tables_dir)
-    parts = []
-    for stage in ("listing", "product"):
-        rows = staged.where(F.col("stage") == stage)
-        parsed = extract_fields(rows, P.stage_locators(stage), profile="profile", into="fields")
-        parts.append(
-            parsed.select("page_id", "url", "profile", "stage", "error", F.to_json("fields").alias("fields"))
-        )
-    return parts[0].unionByName(parts[1]).dropDuplicates(["page_id"])
+    """The generic extractor over staged pages: each row's layout locators for its stage,
+    in one parse per page (locators keyed by layout and stage)."""
+    staged = staged_pages(spark, tables_dir).withColumn("layout_stage", F.concat_ws("/", "profile", "stage"))
+    locators = {}
+    for name, profile in P.PROFILES.items():
+        for stage in ("listing", "product"):
+            locators[f"{name}/{stage}"] = {f"{stage}_{k}": v for k, v in getattr(profile, stage).items()}
+    parsed = extract_fields(staged, locators, profile="layout_stage", into="fields").drop("html")
+    return parsed.select(
+        "page_id", "url", "profile", "stage", "error", F.to_json("fields").alias("fields")
+    ).dropDuplicates(["page_id"])
 
 
 # DuckDB SQL stating what some of these jobs return (tables registered as views by name).

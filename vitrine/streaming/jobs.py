@@ -62,13 +62,13 @@ def parsed_stream(stream: DataFrame, stage: str) -> DataFrame:
 
 def parsed_all_stages(stream: DataFrame) -> DataFrame:
     """Listing and product rows parsed in one pass: ``listing`` and ``raw`` (product) structs."""
-    rows = PR.add_raw_captures(stream)
+    # Locators are keyed by layout and stage, so each page is read for its own stage only.
+    rows = PR.add_raw_captures(stream).withColumn("layout_stage", F.concat_ws("/", "profile", "stage"))
     locators = {}
     for name, profile in P.PROFILES.items():
-        fields = {f"listing_{k}": v for k, v in profile.listing.items()}
-        fields.update({f"product_{k}": v for k, v in profile.product.items()})
-        locators[name] = fields
-    parsed = extract_fields(rows, locators, profile="profile", into="located").drop("html")
+        locators[f"{name}/listing"] = {f"listing_{k}": v for k, v in profile.listing.items()}
+        locators[f"{name}/product"] = {f"product_{k}": v for k, v in profile.product.items()}
+    parsed = extract_fields(rows, locators, profile="layout_stage", into="located").drop("html", "layout_stage")
     names = sorted({n for f in locators.values() for n in f})
 
     def part(prefix):
