@@ -50,3 +50,13 @@ def test_streamed_catalog_equals_batch_products(spark, sf001):
     batch = staged.extract_products(spark, sf001).drop("time_strap")
     cols = sorted(batch.columns)
     assert sorted(map(tuple, streamed.select(cols).collect())) == sorted(map(tuple, batch.select(cols).collect()))
+
+
+def test_csv_catalog_keeps_blanks_spaces_and_newlines(spark):
+    # Made-up catalog rows with values that default CSV options would alter.
+    rows = [("https://s1.example", "u1", "", "  padded  ", 'a "quote"', "line\nbreak", "€1", "", D1)]
+    df = spark.createDataFrame(rows, schemas.PRIOR_PRODUCTS)
+    out = tempfile.mkdtemp(prefix="run-csv-")
+    write_catalog(df, out, fmt="csv")
+    back = [tuple(r) for r in read_catalog(spark, out, schemas.PRIOR_PRODUCTS, fmt="csv").collect()]
+    assert back == rows
