@@ -1,7 +1,5 @@
 """Plan shape: one parse per page, no page bodies in a shuffle, filters at the scan."""
 
-import os
-
 from pyspark.sql import functions as F
 
 from vitrine.operators import products as PR

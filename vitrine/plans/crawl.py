@@ -22,14 +22,13 @@ from pyspark.sql import functions as F
 
 from vitrine import profiles as P
 from vitrine.functions import urls
-from vitrine.functions.text import blank
 from vitrine.operators import catalog_rows as CR
 from vitrine.operators import graph
 from vitrine.operators import products as PR
 from vitrine.operators.extract import extract_fields
 from vitrine.operators.links import XML, category_entries, page_edges, sitemap_entries, sitemap_locations
 from vitrine.plans import staged as ST
-from vitrine.schemas import CARD, LINK_COLUMNS, PRODUCT_COLUMNS, SITEMAP, TABLE
+from vitrine.schemas import LINK_COLUMNS, PRODUCT_COLUMNS, SITEMAP, TABLE
 from vitrine.sources import routing
 from vitrine.sources.tables import HOST_SQL, fetch_order, read_table
 
@@ -423,9 +422,6 @@ def site_crawl_summary_job(spark, tables_dir):
     return out.select("site_id", *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in counts])
 
 
-__all__ = ["Crawl", "dedupe_pages", "CARD", "blank()", "PRODUCT_COLUMNS", "CR"]
-
-
 # DuckDB SQL stating what some crawl jobs return (tables registered as views by name).
 DEDUPE_PAGES_SQL = """
 SELECT url, page_id, fetched_at, html FROM (
