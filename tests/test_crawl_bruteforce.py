@@ -95,6 +95,8 @@ def _plain_crawl(folder):
         f"SELECT site_id, url FROM '{folder}/crawl_starts.parquet'").fetchall()]
     profile_of = {sid: prof for sid, prof in shops.values()}
     depth = {}
+    missing = set()
+    visits = []
     todo = deque()
     for sid, url in seeds:
         if sid in profile_of and url in pages:
@@ -110,16 +112,25 @@ def _plain_crawl(folder):
             continue
         for dst_stage, dst in _edges(profile, stage, url, body):
             nxt = (profile, dst_stage, dst)
-            if dst in pages and nxt not in depth:
+            if dst not in pages:
+                missing.add(nxt)
+                continue
+            if dst_stage == "product":
+                visits.append((url, dst))
+            if nxt not in depth:
                 depth[nxt] = depth[node] + 1
                 todo.append(nxt)
-    return depth
+    return depth, missing, visits
 
 
 @pytest.mark.parametrize("name", ["sf0.01", "odd"])
 def test_reachable_pages_match_a_plain_crawl(spark, data_root, name):
     folder = os.path.join(data_root, name)
-    expected = _plain_crawl(folder)
+    expected, missing, visits = _plain_crawl(folder)
     got = {(r.profile, r.stage, r.url): r.depth for r in crawl.reachable_pages_job(spark, folder).collect()}
     assert len(expected) > 1000
     assert got == expected
+    rejects = {(r.profile, r.stage, r.url) for r in crawl.missing_page_rejects_job(spark, folder).collect()}
+    assert rejects == missing and missing
+    got_visits = sorted((r.src_url, r.product_url) for r in crawl.catalog_product_visits_job(spark, folder).collect())
+    assert got_visits == sorted(visits)
