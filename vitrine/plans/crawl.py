@@ -19,6 +19,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from vitrine import profiles as P
 from vitrine.functions import urls
@@ -29,7 +30,9 @@ from vitrine.operators.extract import extract_fields
 from vitrine.operators.links import XML, category_entries, page_edges, sitemap_entries, sitemap_locations
 from vitrine.plans import staged as ST
 from vitrine.schemas import LINK_COLUMNS, PRODUCT_COLUMNS, SITEMAP, TABLE
+from vitrine.session import fresh_dir
 from vitrine.sources import routing
+from vitrine.sources.sinks import read_catalog, write_catalog, write_rejects
 from vitrine.sources.tables import HOST_SQL, fetch_order, read_table
 
 STAGES = ("seed", "listing", "product")
@@ -171,13 +174,10 @@ class Crawl:
         v = self.visits.select("page_id", "src_url", "pos", F.col("edge_trail").alias("trail"))
         return v.join(self.pages, "page_id").checkpoint()
 
-    def visited_products(self) -> DataFrame:
-        return self.visited
-
     # Outputs -----------------------------------------------------------------
 
     def product_visits(self) -> DataFrame:
-        p = self.visited_products()
+        p = self.visited
         trail = PR.inherited_trail(F.col("trail"))
         return p.select(
             "site_id", "src_url", "pos", F.col("url").alias("product_url"),
@@ -185,14 +185,14 @@ class Crawl:
         )
 
     def products(self, run_ts: datetime | None = None) -> DataFrame:
-        p = self.visited_products()
+        p = self.visited
         return ST.product_rows(p, run_ts)
 
     def specifications(self) -> DataFrame:
-        return ST.spec_table(self.visited_products())
+        return ST.spec_table(self.visited)
 
     def media(self) -> DataFrame:
-        return ST.media_table(self.visited_products())
+        return ST.media_table(self.visited)
 
     def listing_pages(self) -> DataFrame:
         """Reached pages read as listings: listing nodes, plus table hubs without subcategories."""
@@ -209,7 +209,7 @@ class Crawl:
     def rejects(self) -> DataFrame:
         """Batch reject output: quarantined product visits, skipped listings, missing pages.
         Columns: site_id, profile, url, stage, reason."""
-        q = ST.quarantine(self.visited_products())
+        q = ST.quarantine(self.visited)
         quarantined = q.select("profile", "url", F.lit("product").alias("stage"), "reason").dropDuplicates()
         skipped = ST.skipped(self.listing_pages().where(PR.profile() == SITEMAP)).select(
             "profile", "url", "stage", "reason"
@@ -242,8 +242,6 @@ def extract_catalog(spark: SparkSession, tables_dir: str, out: str, run_date=Non
     pages of unknown shops, are appended to ``out/rejects`` partitioned by reason.
     Returns the folder of each table.
     """
-    from vitrine.sources.sinks import write_catalog, write_rejects
-
     run_ts = run_ts or datetime.now(timezone.utc)
     run_date = run_date or run_ts.date()
     crawl = Crawl(spark, tables_dir)
@@ -265,10 +263,6 @@ def extract_catalog(spark: SparkSession, tables_dir: str, out: str, run_date=Non
 
 def extract_catalog_job(spark, tables_dir):
     """Run the batch catalog job into a fresh folder; return the products read back."""
-    from vitrine.session import fresh_dir
-    from vitrine.sources.sinks import read_catalog
-    from pyspark.sql import types as T
-
     paths = extract_catalog(spark, tables_dir, fresh_dir(spark, "extract-catalog"))
     schema = T.StructType([T.StructField(c, T.StringType()) for c in PRODUCT_COLUMNS]
                           + [T.StructField("run_date", T.DateType())])
