@@ -13,6 +13,14 @@ from pyspark.sql import functions as F
 BROADCAST_MAX_ROWS = 100_000
 
 
+def _context(spark: SparkSession):
+    """The SparkContext, or None for sessions without the RDD API (Spark Connect)."""
+    try:
+        return spark.sparkContext
+    except Exception:
+        return None
+
+
 def checkpoint_dir(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder, from ``spark.checkpoint.dir``.
 
@@ -20,7 +28,12 @@ def checkpoint_dir(spark: SparkSession) -> str:
     outputs must go to storage every executor can reach. A local session without
     the setting gets a new folder of its own.
     """
-    sc = spark.sparkContext
+    sc = _context(spark)
+    if sc is None:
+        found = spark.conf.get("spark.checkpoint.dir", None)
+        if not found:
+            raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder")
+        return found
     found = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not found:
         if not sc.master.startswith("local"):
@@ -51,9 +64,10 @@ def spread(df: DataFrame) -> DataFrame:
     would parse every page in one Python worker. Large inputs already split into
     many partitions and pass through unchanged, so no shuffle is added at scale.
     """
-    if df.isStreaming:
+    sc = _context(df.sparkSession)
+    if df.isStreaming or sc is None:
         return df
-    want = df.sparkSession.sparkContext.defaultParallelism
+    want = sc.defaultParallelism
     if df.rdd.getNumPartitions() >= want:
         return df
     return df.repartition(want)
