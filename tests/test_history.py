@@ -47,3 +47,20 @@ def test_merge_catalog_is_idempotent(spark):
     expect = {("u1", "€1", D1), ("u2", "€5", D2), ("u3", "€7", D2)}
     assert {(r.product_url, r.price, r.run_date) for r in once.collect()} == expect
     assert sorted(map(tuple, twice.collect())) == sorted(map(tuple, once.collect()))
+
+
+def test_field_completeness_counts_blanks(spark):
+    import os
+    from collections import Counter
+
+    from vitrine.plans import staged
+
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    got = {(r.domain_url, r.field): (r.blank, r.total) for r in staged.field_completeness(spark, folder).collect()}
+    products = staged.extract_products(spark, folder).collect()
+    blank, total = Counter(), Counter()
+    for p in products:
+        for f in staged.COMPLETENESS_FIELDS:
+            total[(p.domain_url, f)] += 1
+            blank[(p.domain_url, f)] += p[f] == ""
+    assert got == {k: (blank[k], total[k]) for k in total}

@@ -184,6 +184,22 @@ def quarantine_products(spark, tables_dir):
     return quarantine(staged_products(spark, tables_dir))
 
 
+# Catalog fields whose blanks are worth watching per shop.
+COMPLETENESS_FIELDS = ["sku", "title", "brand", "end_category", "price", "stock", "weight", "description"]
+
+
+def field_completeness(spark, tables_dir):
+    """Per shop and catalog field: usable staged products where the field is blank, and all of them.
+
+    A rising blank count for one shop usually means its page layout changed.
+    """
+    rows = extract_products(spark, tables_dir).select("domain_url", *COMPLETENESS_FIELDS)
+    long = rows.unpivot("domain_url", COMPLETENESS_FIELDS, "field", "value")
+    return long.groupBy("domain_url", "field").agg(
+        F.count_if(F.col("value") == "").alias("blank"), F.count(F.lit(1)).alias("total")
+    )
+
+
 def brand_counts(spark, tables_dir):
     parsed = attach_domain(usable(staged_products(spark, tables_dir)), read_table(spark, tables_dir, "site_profiles"))
     return (
