@@ -47,3 +47,20 @@ def test_results_do_not_depend_on_partitioning(spark, sf001):
     assert sorted(map(tuple, a.collect())) == sorted(map(tuple, b.collect()))
     counts = a.groupBy("page_id", "media_type").agg(F.max("media_counts").alias("m"), F.count("*").alias("n"))
     assert counts.where("m != n").count() == 0
+
+
+def test_replays_removed_after_narrowing(spark, sf001):
+    from vitrine.plans import staged as S
+
+    pages = S.staged_pages(spark, sf001).where("stage = 'product'")
+    distinct = pages.select("page_id").distinct().count()
+    assert pages.count() > distinct  # the staged table holds replays
+    for job in (S.product_titles, S.product_prices, S.category_paths):
+        df = job(spark, sf001)
+        assert df.count() == df.select("page_id").distinct().count()
+    assert S.product_titles(spark, sf001).count() == distinct
+    media = S.number_media(spark, sf001)
+    assert media.count() == media.select("page_id", "media_type", "media_counts").distinct().count()
+    plan = _plan(S.product_titles(spark, sf001))
+    shuffles = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line]
+    assert shuffles and all("description" not in line and "raw" not in line for line in shuffles)

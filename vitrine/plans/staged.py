@@ -42,9 +42,10 @@ def staged_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "page_stream")
 
 
-def staged_products(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Parsed product pages, one per page_id, no bodies."""
-    return parse_staged(staged_pages(spark, tables_dir), "product")
+def staged_products(spark: SparkSession, tables_dir: str, dedupe: bool = True) -> DataFrame:
+    """Parsed product pages without bodies, one per page_id (``dedupe=False`` keeps replays
+    for jobs that remove them on their own, narrower output)."""
+    return parse_staged(staged_pages(spark, tables_dir), "product", dedupe=dedupe)
 
 
 def staged_listings(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -52,7 +53,13 @@ def staged_listings(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _fields(parsed: DataFrame, **cols: Column) -> DataFrame:
-    return parsed.select("page_id", F.col("url").alias("product_url"), *[c.alias(n) for n, c in cols.items()])
+    """page_id, product_url and the given fields, one row per page_id.
+
+    Replays are removed here, on the narrow output, so the shuffle that removes them
+    carries only these fields instead of every located value of the page.
+    """
+    selected = parsed.select("page_id", F.col("url").alias("product_url"), *[c.alias(n) for n, c in cols.items()])
+    return selected.dropDuplicates(["page_id"])
 
 
 def usable(parsed: DataFrame) -> DataFrame:
@@ -64,72 +71,72 @@ def usable(parsed: DataFrame) -> DataFrame:
 
 
 def product_titles(spark, tables_dir):
-    return _fields(staged_products(spark, tables_dir), title=PR.title())
+    return _fields(staged_products(spark, tables_dir, dedupe=False), title=PR.title())
 
 
 def product_skus(spark, tables_dir):
-    parsed = staged_products(spark, tables_dir)
+    parsed = staged_products(spark, tables_dir, dedupe=False)
     found = parsed.where(~((PR.profile() == SITEMAP) & F.col("cap_sku").isNull()))
     return _fields(found, sku=PR.sku(), parent_sku=PR.parent_sku())
 
 
 def product_mpns(spark, tables_dir):
-    return _fields(staged_products(spark, tables_dir), mfg_number=PR.mfg_number())
+    return _fields(staged_products(spark, tables_dir, dedupe=False), mfg_number=PR.mfg_number())
 
 
 def product_gtins(spark, tables_dir):
-    return _fields(staged_products(spark, tables_dir), gtin=PR.gtin())
+    return _fields(staged_products(spark, tables_dir, dedupe=False), gtin=PR.gtin())
 
 
 def product_brands(spark, tables_dir):
-    return _fields(staged_products(spark, tables_dir), brand=PR.brand())
+    return _fields(staged_products(spark, tables_dir, dedupe=False), brand=PR.brand())
 
 
 def product_weights(spark, tables_dir):
-    return _fields(staged_products(spark, tables_dir), weight=PR.weight())
+    return _fields(staged_products(spark, tables_dir, dedupe=False), weight=PR.weight())
 
 
 def product_prices(spark, tables_dir):
-    return _fields(staged_products(spark, tables_dir), price=PR.price())
+    return _fields(staged_products(spark, tables_dir, dedupe=False), price=PR.price())
 
 
 def product_strike_prices(spark, tables_dir):
-    return _fields(staged_products(spark, tables_dir), strike_price=PR.strike_price())
+    return _fields(staged_products(spark, tables_dir, dedupe=False), strike_price=PR.strike_price())
 
 
 def product_stock(spark, tables_dir):
-    return _fields(staged_products(spark, tables_dir), stock=PR.stock())
+    return _fields(staged_products(spark, tables_dir, dedupe=False), stock=PR.stock())
 
 
 def product_descriptions(spark, tables_dir):
-    return _fields(staged_products(spark, tables_dir), description=PR.description())
+    return _fields(staged_products(spark, tables_dir, dedupe=False), description=PR.description())
 
 
 def product_features(spark, tables_dir):
-    return _fields(staged_products(spark, tables_dir), features=PR.features())
+    return _fields(staged_products(spark, tables_dir, dedupe=False), features=PR.features())
 
 
 def product_warnings(spark, tables_dir):
-    return _fields(staged_products(spark, tables_dir), warning=PR.warning())
+    return _fields(staged_products(spark, tables_dir, dedupe=False), warning=PR.warning())
 
 
 def breadcrumb_trails(spark, tables_dir):
-    return _fields(staged_products(spark, tables_dir), trail=PR.own_trail())
+    return _fields(staged_products(spark, tables_dir, dedupe=False), trail=PR.own_trail())
 
 
 def page_metadata(spark, tables_dir):
     return _fields(
-        staged_products(spark, tables_dir),
+        staged_products(spark, tables_dir, dedupe=False),
         meta_title=PR.meta_title(), meta_description=PR.meta_description(), meta_keywords=PR.meta_keywords(),
     )
 
 
 def product_ratings(spark, tables_dir):
-    return _fields(staged_products(spark, tables_dir), ratings=PR.ratings(), reviews=PR.reviews())
+    return _fields(staged_products(spark, tables_dir, dedupe=False), ratings=PR.ratings(), reviews=PR.reviews())
 
 
 def category_paths(spark, tables_dir):
-    parsed = staged_products(spark, tables_dir)
+    parsed = staged_products(spark, tables_dir, dedupe=False)
     kept = parsed.where(F.coalesce(PR.reject_reason(row_trail()), blank()) != PR.NO_BREADCRUMBS)
     trail = PR.inherited_trail(row_trail())
     return _fields(kept, end_category=PR.end_category(trail), breadcrumbs=PR.breadcrumbs(trail))
@@ -213,8 +220,8 @@ def brand_counts(spark, tables_dir):
 
 
 def _specs_of(spark, tables_dir, profile: str, rows: Column) -> DataFrame:
-    parsed = staged_products(spark, tables_dir).where(PR.profile() == profile)
-    return CR.explode_specs(parsed, rows, ["page_id"])
+    parsed = staged_products(spark, tables_dir, dedupe=False).where(PR.profile() == profile)
+    return CR.explode_specs(parsed, rows, ["page_id"]).dropDuplicates(["page_id", "pos"])
 
 
 def specs_from_lists(spark, tables_dir):
@@ -229,32 +236,35 @@ def specs_from_rows(spark, tables_dir):
     return _specs_of(spark, tables_dir, TABLE, CR.spec_plain_rows())
 
 
-def _media_of(parsed: DataFrame, kinds, keep=("page_id",)) -> DataFrame:
-    return parsed.select(*keep, F.inline(CR.media_rows(kinds)))
+def _media_of(parsed: DataFrame, kinds) -> DataFrame:
+    """Numbered media rows; replays removed on the (page, type, number) key."""
+    rows = parsed.select("page_id", F.inline(CR.media_rows(kinds)))
+    return rows.dropDuplicates(["page_id", "media_type", "media_counts"])
 
 
 def product_images(spark, tables_dir):
-    return _media_of(staged_products(spark, tables_dir), ["images"])
+    return _media_of(staged_products(spark, tables_dir, dedupe=False), ["images"])
 
 
 def embedded_videos(spark, tables_dir):
-    return _media_of(staged_products(spark, tables_dir), ["embedded_videos"])
+    return _media_of(staged_products(spark, tables_dir, dedupe=False), ["embedded_videos"])
 
 
 def linked_videos(spark, tables_dir):
-    return _media_of(staged_products(spark, tables_dir), ["linked_videos"])
+    return _media_of(staged_products(spark, tables_dir, dedupe=False), ["linked_videos"])
 
 
 def product_documents(spark, tables_dir):
-    return _media_of(staged_products(spark, tables_dir), ["documents"])
+    return _media_of(staged_products(spark, tables_dir, dedupe=False), ["documents"])
 
 
 def number_media(spark, tables_dir):
-    return _media_of(staged_products(spark, tables_dir), list(CR.MEDIA_KINDS))
+    return _media_of(staged_products(spark, tables_dir, dedupe=False), list(CR.MEDIA_KINDS))
 
 
 def distinct_media(spark, tables_dir):
-    return staged_products(spark, tables_dir).select("page_id", F.inline(CR.distinct_media_rows()))
+    rows = staged_products(spark, tables_dir, dedupe=False).select("page_id", F.inline(CR.distinct_media_rows()))
+    return rows.dropDuplicates(["page_id", "media_type", "media_url"])
 
 
 def media_table(parsed: DataFrame) -> DataFrame:
