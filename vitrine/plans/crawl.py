@@ -17,7 +17,7 @@ from __future__ import annotations
 from datetime import datetime, timezone
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -33,7 +33,7 @@ from vitrine.schemas import LINK_COLUMNS, PRODUCT_COLUMNS, SITEMAP, TABLE
 from vitrine.session import fresh_dir
 from vitrine.sources import routing
 from vitrine.sources.sinks import read_catalog, write_catalog, write_rejects
-from vitrine.sources.tables import HOST_SQL, fetch_order, read_table
+from vitrine.sources.tables import HOST_SQL, keep_latest, read_table
 
 STAGES = ("seed", "listing", "product")
 
@@ -44,18 +44,8 @@ def dedupe_pages(pages: DataFrame) -> DataFrame:
 
     A single aggregation: partial ``max_by`` on the map side drops repeats before the shuffle.
     """
-    order = F.struct(F.col("fetched_at").isNotNull(), F.col("fetched_at"), F.col("page_id"))
-    keyed = pages.select(urls.identity("url").alias("url"), "page_id", "fetched_at", "html", order.alias("o"))
-    latest = keyed.groupBy("url").agg(
-        F.max_by(F.struct("page_id", "fetched_at", "html"), F.col("o")).alias("kept")
-    )
-    return latest.select("url", "kept.page_id", "kept.fetched_at", "kept.html")
-
-
-def latest_per_identity(df: DataFrame) -> DataFrame:
-    """Keep the latest fetch per ``url`` (already an identity) of a body-free table."""
-    w = Window.partitionBy("url").orderBy(*fetch_order())
-    return df.withColumn("__rn", F.row_number().over(w)).where(F.col("__rn") == 1).drop("__rn")
+    keyed = pages.select(urls.identity("url").alias("url"), "page_id", "fetched_at", "html")
+    return keep_latest(keyed, ["url"])
 
 
 def parse_pages(routed: DataFrame) -> DataFrame:
@@ -116,7 +106,7 @@ class Crawl:
     def pages(self) -> DataFrame:
         """Parsed routed pages, one per URL identity, bodies dropped; materialized once."""
         parsed = parse_pages(self.routed.withColumn("url", urls.identity("url")))
-        return latest_per_identity(parsed).checkpoint()
+        return keep_latest(parsed, ["url"]).checkpoint()
 
     @cached_property
     def seeds(self) -> DataFrame:

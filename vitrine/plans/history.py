@@ -2,14 +2,14 @@
 
 Each job takes ``(spark, tables_dir)``. They are aggregations and joins keyed
 by shop and product URL: hash-partitioned with partial (map-side) aggregation,
-no driver-side collection except the list of run dates in ``write_rejects_job``.
+and nothing is collected to the driver.
 """
 
 from __future__ import annotations
 
 from datetime import date, datetime, timezone
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitrine import schemas
@@ -21,7 +21,7 @@ from vitrine.plans.crawl import Crawl
 from vitrine.session import fresh_dir
 from vitrine.sources.sinks import read_catalog, read_rejects, write_catalog, write_rejects
 from vitrine.sources.routing import attach_domain
-from vitrine.sources.tables import fetch_order, read_table
+from vitrine.sources.tables import keep_best, keep_latest, read_table
 
 CATALOG_KEY = ["domain_url", "product_url"]
 CATALOG_COLUMNS = [f.name for f in schemas.PRIOR_PRODUCTS.fields]
@@ -31,8 +31,8 @@ TIE_ORDER = ["sku", "title", "price", "stock", "brand", "end_category"]
 def latest_captures(prior: DataFrame) -> DataFrame:
     """The row with the greatest run_date per (domain_url, product_url); ties go to the
     smallest (sku, title, price, stock, brand, end_category) in binary order."""
-    w = Window.partitionBy(*CATALOG_KEY).orderBy(F.col("run_date").desc(), *[F.col(c).asc() for c in TIE_ORDER])
-    return prior.withColumn("__rn", F.row_number().over(w)).where(F.col("__rn") == 1).drop("__rn")
+    rank = F.struct((-F.unix_date("run_date")).alias("age"), *TIE_ORDER)
+    return keep_best(prior, CATALOG_KEY, rank, largest=False)
 
 
 def latest_prior_products(spark, tables_dir):
@@ -43,8 +43,7 @@ def current_products(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Latest usable staged fetch per product URL, in catalog form (no run_date)."""
     parsed = attach_domain(ST.usable(ST.staged_products(spark, tables_dir)),
                            read_table(spark, tables_dir, "site_profiles"))
-    w = Window.partitionBy("url").orderBy(*fetch_order())
-    latest = parsed.withColumn("__rn", F.row_number().over(w)).where(F.col("__rn") == 1)
+    latest = keep_latest(parsed, ["url"])
     trail = PR.inherited_trail(ST.row_trail())
     return latest.select(
         F.coalesce("domain_url", blank()).alias("domain_url"), F.col("url").alias("product_url"),
@@ -172,12 +171,14 @@ def write_catalog_job(spark, tables_dir):
 
 
 def write_rejects_job(spark, tables_dir):
-    """Append the reject log run by run (in run-date order) to one folder; read it back."""
+    """Append the reject log to one folder in two runs, the earlier days and then the latest
+    day, so the second append must keep the first; read the log back."""
     log = read_table(spark, tables_dir, "reject_history")
     out = fresh_dir(spark, "rejects")
-    runs = sorted(r["run_date"] for r in log.select("run_date").distinct().collect())
-    for day in runs:
-        write_rejects(log.where(F.col("run_date") == F.lit(day)), out)
+    # A global aggregate is exactly one row, so broadcasting it is bounded.
+    latest_day = F.broadcast(log.agg(F.max("run_date").alias("run_date")))
+    write_rejects(log.join(latest_day, "run_date", "left_anti"), out)
+    write_rejects(log.join(latest_day, "run_date", "left_semi"), out)
     return read_rejects(spark, out, schemas.REJECT_HISTORY)
 
 

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -61,6 +61,30 @@ def fetch_order() -> list:
     return [F.col("fetched_at").desc_nulls_last(), F.col("page_id").desc()]
 
 
+def fetch_rank() -> Column:
+    """An ordering value whose maximum is the latest fetch in ``fetch_order``."""
+    return F.struct(F.col("fetched_at").isNotNull(), F.col("fetched_at"), F.col("page_id"))
+
+
+def keep_best(df: DataFrame, key: list[str], rank: Column, largest: bool = True) -> DataFrame:
+    """One row per ``key``: the row with the greatest ``rank`` (the least when not
+    ``largest``), columns in their order.
+
+    A single aggregation, not a window: the partial ``max_by`` keeps one row per key
+    in each map task before the shuffle, so a key repeated across a third of the
+    table still sends one row per task, never the whole group to one task.
+    """
+    rest = [c for c in df.columns if c not in key]
+    pick = F.max_by if largest else F.min_by
+    kept = df.groupBy(*key).agg(pick(F.struct(*rest), rank).alias("__kept"))
+    return kept.select(*[F.col(c) if c in key else F.col(f"__kept.{c}").alias(c) for c in df.columns])
+
+
+def keep_latest(df: DataFrame, key: list[str]) -> DataFrame:
+    """One row per ``key``: the latest fetch (``fetch_order``)."""
+    return keep_best(df, key, fetch_rank())
+
+
 # DuckDB SQL stating what ``scan_pages`` returns (tables registered as views by name).
 HOST_SQL = (
     "CASE WHEN strpos(url, '://') > 0 THEN lower(regexp_replace(regexp_replace("
