@@ -64,3 +64,22 @@ def test_replays_removed_after_narrowing(spark, sf001):
     plan = _plan(S.product_titles(spark, sf001))
     shuffles = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line]
     assert shuffles and all("description" not in line and "raw" not in line for line in shuffles)
+
+
+def test_crawl_is_shared_until_an_input_table_changes(spark, data_root, tmp_path):
+    import os
+    import shutil
+
+    import pyarrow.parquet as pq
+
+    folder = str(tmp_path)
+    for name in crawl.INPUTS:
+        shutil.copy(os.path.join(data_root, "sf0.001", f"{name}.parquet"), folder)
+    first = crawl.Crawl.of(spark, folder)
+    assert crawl.Crawl.of(spark, folder) is first
+    reached = first.nodes.count()
+    starts = pq.read_table(os.path.join(folder, "crawl_starts.parquet"))
+    pq.write_table(starts.slice(0, 1), os.path.join(folder, "crawl_starts.parquet"))
+    second = crawl.Crawl.of(spark, folder)
+    assert second is not first
+    assert 0 < second.nodes.count() < reached

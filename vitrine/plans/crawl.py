@@ -9,7 +9,9 @@
 3. ``nodes``: the breadth-first walk from the start pages (``graph.walk``).
 4. ``visits``: product edges out of reached listings joined once to their pages.
 
-Jobs below take ``(spark, tables_dir)`` and return DataFrames.
+Jobs below take ``(spark, tables_dir)`` and return DataFrames. They share one
+``Crawl`` per session and snapshot of the input tables (``Crawl.of``), so the
+parse and the walk run once however many of these jobs a session runs.
 """
 
 from __future__ import annotations
@@ -33,7 +35,7 @@ from vitrine.schemas import LINK_COLUMNS, PRODUCT_COLUMNS, SITEMAP, TABLE
 from vitrine.session import fresh_dir
 from vitrine.sources import routing
 from vitrine.sources.sinks import read_catalog, write_catalog, write_rejects
-from vitrine.sources.tables import HOST_SQL, keep_latest, read_table
+from vitrine.sources.tables import HOST_SQL, keep_latest, read_table, snapshot
 
 STAGES = ("seed", "listing", "product")
 
@@ -69,14 +71,35 @@ def parse_pages(routed: DataFrame) -> DataFrame:
     ).drop("located")
 
 
+INPUTS = ("shop_pages", "site_profiles", "crawl_starts")
+
+
 class Crawl:
     """One batch crawl over the stored tables in ``tables_dir``."""
 
+    _built: dict = {}
+
     def __init__(self, spark: SparkSession, tables_dir: str, max_depth: int = 10_000):
         self.spark = spark
         self.tables_dir = tables_dir
         self.max_depth = max_depth
 
+    @classmethod
+    def of(cls, spark: SparkSession, tables_dir: str, max_depth: int = 10_000) -> "Crawl":
+        """The session's crawl of ``tables_dir``, built once while its input tables keep
+        their size, file count and modification time; its stages are checkpointed, so
+        reusing them reads their files. A changed table or a new session starts a new
+        crawl, and without a file snapshot every call builds its own."""
+        found = snapshot(spark, tables_dir, INPUTS)
+        if found is None:
+            return cls(spark, tables_dir, max_depth)
+        key = (spark.sparkContext.applicationId, tables_dir, max_depth)
+        held = cls._built.get(key)
+        if held is None or held[0] != found:
+            # Only the latest snapshot of a folder is kept.
+            held = cls._built[key] = (found, cls(spark, tables_dir, max_depth))
+        return held[1]
+
     # Inputs ------------------------------------------------------------------
 
     @cached_property
@@ -234,7 +257,7 @@ def extract_catalog(spark: SparkSession, tables_dir: str, out: str, run_date=Non
     """
     run_ts = run_ts or datetime.now(timezone.utc)
     run_date = run_date or run_ts.date()
-    crawl = Crawl(spark, tables_dir)
+    crawl = Crawl.of(spark, tables_dir)
     tables = {
         "products": crawl.products(run_ts).drop("page_id"),
         "specifications": crawl.specifications().drop("page_id"),
@@ -305,7 +328,7 @@ def resolve_links_job(spark, tables_dir):
 
 
 def nav_links_job(spark, tables_dir):
-    crawl = Crawl(spark, tables_dir)
+    crawl = Crawl.of(spark, tables_dir)
     seeds = crawl.seeds.select("url").distinct()
     e = crawl.edges.where(F.col("kind") == "nav").join(seeds.withColumnRenamed("url", "src_url"), "src_url")
     hrefs = crawl.pages.select(F.col("url").alias("src_url"), F.posexplode("seed.nav").alias("pos", "href"))
@@ -315,25 +338,25 @@ def nav_links_job(spark, tables_dir):
 
 
 def subcategory_links_job(spark, tables_dir):
-    crawl = Crawl(spark, tables_dir)
+    crawl = Crawl.of(spark, tables_dir)
     return crawl.walk_edges.where(F.col("kind") == "subcategory").select(
         "src_url", "pos", "dst_url", "dst_stage", "kind"
     )
 
 
 def reachable_pages_job(spark, tables_dir):
-    return Crawl(spark, tables_dir).nodes
+    return Crawl.of(spark, tables_dir).nodes
 
 
 def unreached_pages_job(spark, tables_dir):
-    crawl = Crawl(spark, tables_dir)
+    crawl = Crawl.of(spark, tables_dir)
     reached = crawl.nodes.select("url").distinct()
     return crawl.pages.select("site_id", "url", "page_id").join(reached, "url", "left_anti")
 
 
 def unseen_links_job(spark, tables_dir):
     """Subcategory edges of the walk whose target was not yet seen when they were found."""
-    crawl = Crawl(spark, tables_dir)
+    crawl = Crawl.of(spark, tables_dir)
     seen = crawl.nodes.groupBy("url").agg(F.min("depth").alias("seen_depth"))
     edges = crawl.walk_edges.where(F.col("kind") == "subcategory")
     fresh = edges.join(seen.withColumnRenamed("url", "dst_url"), "dst_url", "left").where(
@@ -347,7 +370,7 @@ def unseen_links_job(spark, tables_dir):
 
 
 def missing_page_rejects_job(spark, tables_dir):
-    return Crawl(spark, tables_dir).missing_pages()
+    return Crawl.of(spark, tables_dir).missing_pages()
 
 
 def follow_links_job(spark, tables_dir):
@@ -365,7 +388,7 @@ def extract_links_job(spark, tables_dir):
     listings = ST.staged_listings(spark, tables_dir).withColumn(
         "read_as", F.when(CR.page_kind() == CR.HUB, F.lit("hub")).otherwise(F.lit("listing"))
     )
-    crawl = Crawl(spark, tables_dir)
+    crawl = Crawl.of(spark, tables_dir)
     staged_edges = page_edges(
         listings.withColumn("listing", F.col("raw"))
         .withColumn("seed", F.struct(F.array().cast("array<string>").alias("nav")))
@@ -383,11 +406,11 @@ def extract_links_job(spark, tables_dir):
 
 
 def catalog_product_visits_job(spark, tables_dir):
-    return Crawl(spark, tables_dir).product_visits()
+    return Crawl.of(spark, tables_dir).product_visits()
 
 
 def site_crawl_summary_job(spark, tables_dir):
-    crawl = Crawl(spark, tables_dir)
+    crawl = Crawl.of(spark, tables_dir)
     shops = routing.enabled_shops(crawl.site_profiles).select("site_id")
     pages = crawl.routed.groupBy("site_id").agg(
         F.count(F.lit(1)).alias("pages"), F.count_distinct(urls.identity("url")).alias("urls")

@@ -79,7 +79,7 @@ def price_changes(spark, tables_dir):
 
 
 def new_and_dropped_products(spark, tables_dir):
-    current = Crawl(spark, tables_dir).product_visits().select("product_url").distinct().withColumn("now", F.lit(True))
+    current = Crawl.of(spark, tables_dir).product_visits().select("product_url").distinct().withColumn("now", F.lit(True))
     earlier = read_table(spark, tables_dir, "prior_products").select("product_url").distinct().withColumn(
         "before", F.lit(True)
     )

@@ -39,6 +39,25 @@ def read_table(spark: SparkSession, tables_dir: str, name: str, schema: T.Struct
     return spark.read.schema(declared).parquet(path)
 
 
+def snapshot(spark: SparkSession, tables_dir: str, names) -> tuple | None:
+    """(name, bytes, files, modification time) of each stored table, read from the file
+    system without reading data; None for sessions without the JVM file system API."""
+    try:
+        jvm, conf = spark._jvm, spark._jsc.hadoopConfiguration()
+    except Exception:
+        return None
+    if jvm is None:
+        return None
+    found = []
+    for name in names:
+        path = jvm.org.apache.hadoop.fs.Path(table_path(tables_dir, name))
+        fs = path.getFileSystem(conf)
+        summary = fs.getContentSummary(path)
+        found.append((name, summary.getLength(), summary.getFileCount(),
+                      fs.getFileStatus(path).getModificationTime()))
+    return tuple(found)
+
+
 def scan_pages(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
     """Stored pages with their lower-case host; one row per stored row.
 
