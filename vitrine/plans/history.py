@@ -133,9 +133,11 @@ def recovered_rejects(spark, tables_dir):
         read_table(spark, tables_dir, "shop_pages").where(F.col("html").isNotNull())
         .select(urls.identity("url").alias("identity")).distinct()
     )
-    last = log.groupBy("url").agg(F.max("run_date").alias("last_run_date"))
-    per_day = log.join(last.select("url", "last_run_date"), "url").where(F.col("run_date") == F.col("last_run_date"))
-    reasons = per_day.groupBy("url", "last_run_date").agg(F.min("reason").alias("last_reason"))
+    # The latest run date per URL and the smallest reason logged on it, in one aggregation.
+    last = log.groupBy("url").agg(
+        F.min(F.struct((-F.unix_date("run_date")).alias("age"), "reason", "run_date")).alias("last")
+    )
+    reasons = last.select("url", F.col("last.reason").alias("last_reason"), F.col("last.run_date").alias("last_run_date"))
     keyed = reasons.withColumn("identity", urls.identity("url"))
     return keyed.join(live, "identity").select("url", "last_reason", "last_run_date")
 
@@ -164,8 +166,9 @@ def write_catalog_job(spark, tables_dir):
     prior = read_table(spark, tables_dir, "prior_products")
     out = fresh_dir(spark, "catalog")
     write_catalog(prior, out)
-    latest_day = prior.agg(F.max("run_date").alias("d"))
-    rerun = prior.join(latest_day, prior["run_date"] == latest_day["d"]).drop("d")
+    # A global aggregate is exactly one row, so broadcasting it is bounded.
+    latest_day = F.broadcast(prior.agg(F.max("run_date").alias("run_date")))
+    rerun = prior.join(latest_day, "run_date", "left_semi").select(*prior.columns)
     write_catalog(rerun, out)
     return read_catalog(spark, out, schemas.PRIOR_PRODUCTS)
 
@@ -177,8 +180,8 @@ def write_rejects_job(spark, tables_dir):
     out = fresh_dir(spark, "rejects")
     # A global aggregate is exactly one row, so broadcasting it is bounded.
     latest_day = F.broadcast(log.agg(F.max("run_date").alias("run_date")))
-    write_rejects(log.join(latest_day, "run_date", "left_anti"), out)
-    write_rejects(log.join(latest_day, "run_date", "left_semi"), out)
+    write_rejects(log.join(latest_day, "run_date", "left_anti").select(*log.columns), out)
+    write_rejects(log.join(latest_day, "run_date", "left_semi").select(*log.columns), out)
     return read_rejects(spark, out, schemas.REJECT_HISTORY)
 
 
