@@ -50,12 +50,13 @@ class Node:
 class Document:
     """Parsed page: a root node, every element in document order, and an index by tag."""
 
-    __slots__ = ("root", "elements", "_by_tag")
+    __slots__ = ("root", "elements", "_by_tag", "_by_class")
 
     def __init__(self, root, elements):
         self.root = root
         self.elements = elements
         self._by_tag = None
+        self._by_class = {}
 
     def tagged(self, tag):
         """(positions, elements) of one tag, in document order."""
@@ -70,6 +71,14 @@ class Document:
             self._by_tag = index
         return self._by_tag.get(tag, ((), ()))
 
+    def classed(self, tag, cls):
+        """(positions, elements) of one tag whose class attribute equals ``cls``, in document order."""
+        entry = self._by_class.get((tag, cls))
+        if entry is None:
+            kept = [el for el in self.tagged(tag)[1] if el.attrs.get("class") == cls]
+            entry = self._by_class[(tag, cls)] = ([el.pos for el in kept], kept)
+        return entry
+
 
 class _Builder(HTMLParser):
     def __init__(self):
@@ -251,12 +260,12 @@ def _test(node, step):
     return True
 
 
-def _axis(doc, node, axis, tag=None):
+def _axis(doc, node, axis, tag=None, cls=None):
     if axis == "desc":
         if node.end < node.pos + 1:
             return []
         if isinstance(tag, str):
-            positions, elements = doc.tagged(tag)
+            positions, elements = doc.tagged(tag) if cls is None else doc.classed(tag, cls)
             lo = bisect_right(positions, node.pos)
             hi = bisect_right(positions, node.end)
             return elements[lo:hi]
@@ -286,18 +295,39 @@ def _axis(doc, node, axis, tag=None):
     raise ValueError(f"unknown axis {axis!r}")
 
 
+def _indexed(step) -> bool:
+    """True when the tag (and class) index alone answers a descendant step's test."""
+    return (
+        isinstance(step.tag, str) and not step.tokens and not step.attrs
+        and not step.contains and step.text is None
+    )
+
+
 def select(doc, context, path):
     """Nodes selected by a path from a context node, in document order, each once."""
     current = [context]
     for step in path:
-        seen = {}
-        for node in current:
-            matched = [n for n in _axis(doc, node, step.axis, step.tag) if _test(n, step)]
+        # Descendants found through the tag (and class) index already pass a test on those alone.
+        test = not (step.axis == "desc" and _indexed(step))
+        if len(current) == 1:
+            # One context node: an axis lists distinct nodes in document order already.
+            matched = _axis(doc, current[0], step.axis, step.tag, step.cls)
+            if test:
+                matched = [n for n in matched if _test(n, step)]
             if step.index is not None:
                 matched = matched[step.index - 1 : step.index]
-            for n in matched:
-                seen[n.idx] = n
-        current = [seen[k] for k in sorted(seen)]
+            current = list(matched)
+        else:
+            seen = {}
+            for node in current:
+                matched = _axis(doc, node, step.axis, step.tag, step.cls)
+                if test:
+                    matched = [n for n in matched if _test(n, step)]
+                if step.index is not None:
+                    matched = matched[step.index - 1 : step.index]
+                for n in matched:
+                    seen[n.idx] = n
+            current = [seen[k] for k in sorted(seen)]
         if step.first:
             current = current[:1]
         if not current:
