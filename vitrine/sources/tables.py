@@ -75,13 +75,9 @@ def scan_pages_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return scan_pages(spark, table_path(tables_dir, "shop_pages"))
 
 
-def fetch_order() -> list:
-    """Latest fetch first: null fetch times count as oldest, ties go to the larger page_id."""
-    return [F.col("fetched_at").desc_nulls_last(), F.col("page_id").desc()]
-
-
 def fetch_rank() -> Column:
-    """An ordering value whose maximum is the latest fetch in ``fetch_order``."""
+    """An ordering value whose maximum is the latest fetch: null fetch times count as
+    oldest, ties go to the larger page_id."""
     return F.struct(F.col("fetched_at").isNotNull(), F.col("fetched_at"), F.col("page_id"))
 
 
@@ -100,7 +96,7 @@ def keep_best(df: DataFrame, key: list[str], rank: Column, largest: bool = True)
 
 
 def keep_latest(df: DataFrame, key: list[str]) -> DataFrame:
-    """One row per ``key``: the latest fetch (``fetch_order``)."""
+    """One row per ``key``: the latest fetch (``fetch_rank``)."""
     return keep_best(df, key, fetch_rank())
 
 
