@@ -19,12 +19,12 @@ import os
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitrine.llm.storage import written
+from vitrine.llm.words import split_words
 
 # A block ends with the batch of documents that brings it to so many words, which bounds
 # the memory of the task that scores it.
@@ -107,17 +107,6 @@ class Lattice:
         return forward[length]
 
 
-def split_words(texts: pa.Array) -> tuple[np.ndarray, pa.Array]:
-    """Number of words per text, and all words in order. A-Z are lower-cased; only ASCII
-    white space separates words. Null texts have none."""
-    pieces = pc.ascii_split_whitespace(pc.ascii_lower(pc.fill_null(texts, "")))
-    words = pieces.flatten()
-    filled = pc.not_equal(pc.binary_length(words), 0)  # leading and trailing white space leaves empty pieces
-    ends = np.concatenate([[0], np.cumsum(filled.to_numpy(zero_copy_only=False))])
-    offsets = pieces.offsets.to_numpy() - pieces.offsets[0].as_py()
-    return np.diff(ends[offsets]), words.filter(filled)
-
-
 def coded_blocks(docs: DataFrame, languages: list[str]) -> DataFrame:
     """Documents as lists of dictionary slots, and the dictionaries with training counts.
 
@@ -153,7 +142,7 @@ def coded_blocks(docs: DataFrame, languages: list[str]) -> DataFrame:
     def code(batches):
         block, size, kept = TaskContext.get().partitionId() << 24, 0, []
         for batch in batches:
-            sizes, words = split_words(batch.column("text"))
+            sizes, words = split_words(batch.column("text"), lower=True)
             kept.append((batch.select(["doc_id", "lang", "learn", "held_out"]), sizes, words))
             size += len(words)
             if size >= BLOCK_TOKENS:
