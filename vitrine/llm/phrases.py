@@ -26,73 +26,74 @@ SLACK = 8  # words by which a proximity match may be stretched
 
 # Words are digits, letters and everything beyond ASCII.
 BETWEEN_WORDS = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
-WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+
+
+def _split(text: Column) -> Column:
+    return F.filter(F.split(F.coalesce(text, F.lit("")), BETWEEN_WORDS), lambda w: w != "")
 
 
 def words(text: Column) -> Column:
     """The words of a text with A-Z in lower case; none for null."""
-    lowered = F.translate(F.coalesce(text, F.lit("")), string.ascii_uppercase, string.ascii_lowercase)
-    return F.filter(F.split(lowered, BETWEEN_WORDS), lambda w: w != "")
+    return _split(F.translate(text, string.ascii_uppercase, string.ascii_lowercase))
 
 
-def _identified(docs: DataFrame) -> DataFrame:
-    """``docs`` with a key of (doc, digest): repeated ids with other texts stay apart."""
-    return docs.select("*", F.coalesce(F.col("doc_id").cast("string"), F.lit("")).alias("doc"), F.xxhash64("text").alias("digest"))
+def _keyed(docs: DataFrame) -> DataFrame:
+    """``docs`` with a key of id and text, so that repeated ids with other texts stay apart."""
+    return docs.withColumn("doc", F.xxhash64("doc_id", "text"))
 
 
 def build_index(docs: DataFrame, vocabulary: DataFrame) -> DataFrame:
-    """Postings (term, doc, digest, place) of the words in ``vocabulary`` (word, term)."""
-    found = docs.select("doc", "digest", F.posexplode(words(F.col("text"))).alias("place", "word"))
-    return written(found.join(vocabulary, "word").select("term", "doc", "digest", "place"), "postings")
+    """Postings (term, doc, place) of the words in ``vocabulary`` (word, term)."""
+    found = docs.select("doc", F.posexplode(words(F.col("text"))).alias("place", "word"))
+    return written(found.join(vocabulary, "word").select("term", "doc", "place"), "postings")
 
 
-def benchmark_windows(items: DataFrame, window_words: int) -> tuple[DataFrame, DataFrame]:
-    """Distinct windows (window, words) of ``items`` (item_id, text), and which item has which.
-    An item shorter than a window, but not empty, is one window."""
+def find_phrases(docs: DataFrame, items: DataFrame, window_words: int = WINDOW_WORDS) -> tuple[DataFrame, DataFrame]:
+    """Exact matches (doc, item, start, length) and proximity matches (doc, item).
+
+    ``docs`` has doc and text, ``items`` item_id and text. An exact match is a run of item
+    words at least a window long (the whole item, if it is shorter).
+    """
     item = F.coalesce(F.col("item_id").cast("string"), F.lit("")).alias("item")
-    split = items.select(item, words(F.col("text")).alias("words")).where(F.size("words") > 0)
-    starts = F.sequence(F.lit(1), F.greatest(F.size("words") - window_words + 1, F.lit(1)))
-    each = written(split.select("item", "words", F.explode(starts).alias("start")).select(
-        "item", F.slice("words", F.col("start"), window_words).alias("words")).distinct(), "item-windows")
-    windows = written(each.select("words").distinct().withColumn("window", F.monotonically_increasing_id()), "windows")
-    return windows, each.join(windows, "words").select("window", "item")
-
-
-def find_phrases(docs: DataFrame, items: DataFrame, window_words: int = WINDOW_WORDS) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Exact occurrences (doc, digest, window, start, length), proximity matches (doc, digest,
-    window) and the windows' items (window, item)."""
-    windows, owners = benchmark_windows(items, window_words)
-    spelled = windows.select("window", F.size("words").alias("length"), F.posexplode("words").alias("offset", "word"))
+    numbered = items.select(item, words(F.col("text")).alias("words")).where(F.size("words") > 0).distinct()
+    numbered = written(numbered.withColumn("entry", F.monotonically_increasing_id()), "benchmark-items")
+    needed = F.least(F.size("words"), F.lit(window_words)).alias("needed")
+    spelled = numbered.select("entry", needed, F.size("words").alias("length"), F.posexplode("words").alias("offset", "word"))
     vocabulary = written(spelled.select("word").distinct().withColumn("term", F.monotonically_increasing_id()), "vocabulary")
     index = build_index(docs, vocabulary)
 
+    # Each window's rarest words. Neighbouring windows share most of theirs, so an item asks
+    # for each place once, whatever the number of windows around it.
     counts = index.groupBy("term").agg(F.count("*").alias("n"))
-    rarity = F.row_number().over(Window.partitionBy("window").orderBy("n", "offset"))  # a window's few words
-    asked = written(spelled.join(vocabulary, "word").join(counts, "term").select(
-        "window", "length", "offset", "term", rarity.alias("rarity")), "asked-words")
-
-    # Lists of the rarest words, shifted so that the words of one occurrence share a start.
-    start = (F.col("place") - F.col("offset")).alias("start")
-    first = written(index.join(asked.where(F.col("rarity") <= RAREST), "term").select(
-        "doc", "digest", "window", "length", start, "rarity"), "shifted-postings")
-    met = first.groupBy("doc", "digest", "window", "length", "start").agg(F.count("*").alias("n"))
-    met = written(met.where(F.col("n") == F.least("length", F.lit(RAREST))).drop("n"), "candidates")
-
-    # The other words, looked up only in documents where the rarest ones met.
-    others = met.join(asked.where(F.col("rarity") > RAREST).select("window", "offset", "term"), "window")
-    others = others.withColumn("place", F.col("start") + F.col("offset"))
-    nearby = index.join(written(met.select("doc", "digest").distinct(), "candidate-documents"), ["doc", "digest"], "left_semi")
-    confirmed = others.join(nearby.distinct(), ["doc", "digest", "place", "term"]).groupBy(
-        "doc", "digest", "window", "length", "start").agg(F.count("*").alias("n"))
-    short = met.where(F.col("length") <= RAREST)
-    exact = confirmed.where(F.col("n") == F.col("length") - RAREST).drop("n").unionByName(short)
-
-    # Proximity: all the rarest words start within one stretch; stretches overlap by half.
+    asked = written(spelled.join(vocabulary, "word").join(counts, "term").drop("word"), "asked-words")
+    starts = F.sequence(F.greatest(F.lit(0), F.col("offset") - F.col("needed") + 1), F.least("offset", F.col("length") - F.col("needed")))
+    rarity = F.row_number().over(Window.partitionBy("entry", "start").orderBy("n", "offset"))  # one window's words
+    rare = asked.withColumn("start", F.explode(starts)).withColumn("rarity", rarity).where(F.col("rarity") <= RAREST)
+    rare = written(rare.select("entry", "offset", "term", "needed").distinct(), "rare-words")
+
+    # Their lists, shifted by the words' offsets: words of one quotation share a start.
+    shifted = written(index.join(rare, "term").select(
+        "doc", "entry", "offset", "needed", (F.col("place") - F.col("offset")).alias("start")), "shifted-postings")
+    met = shifted.groupBy("doc", "entry", "start", "needed").agg(F.count("*").alias("n"))
+    met = written(met.where(F.col("n") >= F.least("needed", F.lit(RAREST))).drop("n"), "candidates")
+
+    # All words of the items, looked up only in documents where the rarest ones met.
+    wanted = met.join(asked.select("entry", "offset", "term"), "entry").withColumn("place", F.col("start") + F.col("offset"))
+    nearby = index.join(written(met.select("doc").distinct(), "candidate-documents"), "doc", "left_semi").distinct()
+    quotation = Window.partitionBy("doc", "entry", "start").orderBy("offset")  # an item's words at most
+    matched = wanted.join(nearby, ["doc", "place", "term"]).withColumn("run", F.col("offset") - F.row_number().over(quotation))
+    runs = matched.groupBy("doc", "entry", "start", "run", "needed").agg(F.min("place").alias("first"), F.count("*").alias("length"))
+    names = numbered.select("entry", "item")
+    exact = runs.where(F.col("length") >= F.col("needed")).join(names, "entry").select(
+        "doc", "item", F.col("first").alias("start"), "length")
+
+    # Proximity: several rare words start within one stretch; stretches overlap by half.
     stretches = F.array(F.floor(F.col("start") / SLACK) * 2, F.floor((F.col("start") + SLACK // 2) / SLACK) * 2 + 1)
-    near = first.where(F.col("length") >= RAREST).withColumn("stretch", F.explode(stretches))
-    near = near.groupBy("doc", "digest", "window", "stretch").agg(F.bit_or(F.shiftleft(F.lit(1), F.col("rarity"))).alias("seen"))
-    near = near.where(F.col("seen") == (1 << RAREST + 1) - 2).select("doc", "digest", "window").distinct()
-    return written(exact, "phrases"), near, owners
+    near = shifted.select("doc", "entry", "offset", "needed", F.explode(stretches).alias("stretch")).groupBy(
+        "doc", "entry", "stretch", "needed").agg(F.count("*").alias("n"), F.min("offset").alias("first"), F.max("offset").alias("last"))
+    enough = F.least("needed", F.lit(RAREST))
+    near = near.where((F.col("n") >= enough) & (F.col("last") - F.col("first") >= enough - 1))
+    return written(exact, "phrases"), near.join(names, "entry").select("doc", "item").distinct()
 
 
 def contamination(docs: DataFrame, items: DataFrame, window_words: int = WINDOW_WORDS) -> DataFrame:
@@ -103,18 +104,16 @@ def contamination(docs: DataFrame, items: DataFrame, window_words: int = WINDOW_
     (items with a proximity match). Null texts have no words and hit nothing. Repeated rows
     are reported once each. A null item_id counts as an empty one.
     """
-    docs = _identified(docs.select("doc_id", "text"))
-    exact, near, owners = find_phrases(docs, items, window_words)
-    places = exact.select("doc", "digest", F.explode(F.sequence("start", F.col("start") + F.col("length") - 1)).alias("place"))
-    hits = places.distinct().groupBy("doc", "digest").agg(F.count("*").alias("n_hit"))
-    quoted = exact.select("doc", "digest", "window").distinct().join(owners, "window").groupBy("doc", "digest").agg(
-        F.array_sort(F.collect_set("item")).alias("items"))
-    close = near.join(owners, "window").select("doc", "digest", "item").distinct().groupBy("doc", "digest").agg(F.count("*").alias("n_near"))
-    found = written(hits.join(quoted, ["doc", "digest"]).join(close, ["doc", "digest"], "full"), "quotations")
-    counted = docs.select("doc_id", "doc", "digest", F.regexp_count(F.coalesce("text", F.lit("")), F.lit(WORD)).cast("long").alias("n_words"))
+    docs = _keyed(docs.select("doc_id", "text"))
+    exact, near = find_phrases(docs, items, window_words)
+    places = exact.select("doc", F.explode(F.sequence("start", F.col("start") + F.col("length") - 1)).alias("place"))
+    hits = places.distinct().groupBy("doc").agg(F.count("*").alias("n_hit"))
+    quoted = exact.groupBy("doc").agg(F.array_sort(F.collect_set("item")).alias("items"))
+    found = hits.join(quoted, "doc").join(near.groupBy("doc").agg(F.count("*").alias("n_near")), "doc", "full")
+    counted = docs.select("doc_id", "doc", F.size(_split(F.col("text"))).cast("long").alias("n_words"))
     items_of = F.coalesce("items", F.array().cast("array<string>"))
     n_hit = F.coalesce("n_hit", F.lit(0).cast("long"))
-    return counted.join(found, ["doc", "digest"], "left").select(
+    return counted.join(written(found, "quotations"), "doc", "left").select(
         "doc_id", "n_words", n_hit.alias("n_hit"), F.size(items_of).cast("long").alias("n_items"),
         F.sha2(F.concat_ws(",", items_of).cast("binary"), 256).alias("items_sha256"), (n_hit > 0).alias("contaminated"),
         F.coalesce("n_near", F.lit(0).cast("long")).alias("n_near"))
@@ -127,7 +126,6 @@ def contaminated_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """The rows of ``docs`` that quote no window of the benchmark, columns unchanged."""
-    exact, _, _ = find_phrases(_identified(docs.select("doc_id", "text")), spark.read.parquet(f"{tables_dir}/benchmark.parquet"))
-    doc, digest = F.coalesce(F.col("doc_id").cast("string"), F.lit("")), F.xxhash64("text")
-    hit = exact.select(F.col("doc").alias("hit_doc"), F.col("digest").alias("hit_digest")).distinct()
-    return docs.join(hit, (doc == F.col("hit_doc")) & (digest == F.col("hit_digest")), "left_anti")
+    exact, _ = find_phrases(_keyed(docs.select("doc_id", "text")), spark.read.parquet(f"{tables_dir}/benchmark.parquet"))
+    hit = exact.select(F.col("doc").alias("quoting_doc")).distinct()
+    return docs.join(hit, F.xxhash64("doc_id", "text") == F.col("quoting_doc"), "left_anti")
