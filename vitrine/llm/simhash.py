@@ -228,3 +228,14 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, radius:
 def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fingerprint and near-duplicate group of every document."""
     return near_duplicates(spark.read.parquet(f"{tables_dir}/documents.parquet"))
+
+
+def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
+    """One row of ``docs`` per near-duplicate group, that of the smallest doc_id, columns unchanged.
+
+    Rows without a doc_id stay, as nothing tells them apart. Of rows that repeat the
+    smallest id, all with its text stay.
+    """
+    groups = near_duplicates(docs.select("doc_id", "text"))
+    others = groups.where("doc_id <> component_id").select(F.col("doc_id").alias("other_id")).distinct()
+    return docs.join(written(others, "near-duplicates"), F.col("doc_id") == F.col("other_id"), "left_anti")

@@ -146,32 +146,46 @@ def parse(page: str) -> tuple[str, list[tuple[int, str, int]]]:
     return "\n".join(stream), [(place(slot), block, n) for slot, block, n in blocks]
 
 
+def _after(stream: list[str]) -> list[int]:
+    """For each token, the place after it; after an element's opening, the place after its end."""
+    after, opened = list(range(1, len(stream) + 1)), []
+    for i, token in enumerate(stream):
+        if token == "/" and opened:
+            after[opened.pop()] = i + 1
+        elif token not in ("#", "/"):
+            opened.append(i)
+    return after
+
+
 def align(a: list[str], b: list[str]) -> list[tuple[int, int]]:
     """Pairs of places of two streams, -1 where one has no counterpart.
 
-    On a mismatch, both streams are searched in step for the nearest common token. What is
-    searched is passed over, so the work is linear.
+    On a mismatch, the siblings that follow in both streams are searched in step for the
+    nearest common one, at the latest the end of the parent. What is searched is passed
+    over, so the work is linear, and what is passed over is whole elements.
     """
-    pairs, i, j = [], 0, 0
+    after_a, after_b, pairs, i, j = _after(a), _after(b), [], 0, 0
     while i < len(a) and j < len(b):
         if a[i] == b[j]:
             pairs.append((i, j))
             i, j = i + 1, j + 1
             continue
-        in_a, in_b, k = {}, {}, 0
-        to_i, to_j = len(a), len(b)
-        while i + k < len(a) or j + k < len(b):
-            if i + k < len(a):
-                in_a.setdefault(a[i + k], i + k)
-                if a[i + k] in in_b:
-                    to_i, to_j = i + k, in_b[a[i + k]]
-                    break
-            if j + k < len(b):
-                in_b.setdefault(b[j + k], j + k)
-                if b[j + k] in in_a:
-                    to_i, to_j = in_a[b[j + k]], j + k
-                    break
-            k += 1
+        seen_a, seen_b, p, q = {}, {}, i, j
+        while True:
+            if p < len(a):
+                seen_a.setdefault(a[p], p)
+            if q < len(b):
+                seen_b.setdefault(b[q], q)
+            common = (p < len(a) and a[p] in seen_b and a[p]) or (q < len(b) and b[q] in seen_a and b[q])
+            if common or (p >= len(a) and q >= len(b)):
+                break
+            # The end of the parent is the last sibling to look at.
+            moved = p, q
+            p = after_a[p] if p < len(a) and a[p] != "/" else p
+            q = after_b[q] if q < len(b) and b[q] != "/" else q
+            if (p, q) == moved:
+                break
+        to_i, to_j = (seen_a[common], seen_b[common]) if common else (len(a), len(b))
         pairs += [(x, -1) for x in range(i, to_i)] + [(-1, y) for y in range(j, to_j)]
         i, j = to_i, to_j
     return pairs + [(x, -1) for x in range(i, len(a))] + [(-1, y) for y in range(j, len(b))]
