@@ -28,7 +28,7 @@ from vitrine.llm.words import split_words
 
 BLOCK_IDS = 1024
 END_ID = 1
-REMEMBERED_WORDS = 500_000  # words whose ids a task keeps at hand
+REMEMBERED_WORDS = 1_500_000  # words whose ids a task keeps at hand
 
 # Ids per word and bits per id, by selector. Selector 0 marks an id kept aside.
 COUNTS = np.array([1, 240, 60, 30, 20, 15, 12, 10, 8, 7, 6, 5, 4, 3, 2, 1])
