@@ -16,7 +16,7 @@ def written(df: DataFrame, name: str, partition_by: str | None = None) -> DataFr
     file sizes also let Spark choose broadcast joins from what was really written.
     """
     path = fresh_dir(df.sparkSession, name)
-    writer = df.write
+    writer = df.write.option("compression", "zstd")
     if partition_by:
         writer = writer.partitionBy(partition_by)
     writer.parquet(path)
