@@ -22,6 +22,7 @@ TARGETS = {"clean": 0.97, "poor": 0.02, "toxic": 0.01}  # wanted shares of the t
 LABELLED_ROWS = 10_000  # about so many labelled documents train the classifier
 LEAST_DOCUMENTS = 4  # labelled documents that a word must occur in to count as evidence
 LEAST_EVIDENCE = 5.0  # and how clear its evidence must be: log odds times the root of those documents
+EVIDENCE_WORDS = 50_000  # the clearest words make up the classifier, which bounds its size
 STEPS = 25
 TOLERANCE = 1e-4  # of all tokens
 
@@ -52,8 +53,9 @@ def word_evidence(docs: DataFrame, labels: DataFrame, domains: list[str]) -> tup
     rest = (F.col("n") + 0.5) / (total + 1)
     # Half a document of doubt, spread like the word is overall, keeps rare words mild.
     evidence = [F.log((F.col(f"n{k}") + rest) / (size + 1) / rest).alias(f"e{k}") for k, size in enumerate(n)]
-    clear = F.greatest(*[F.abs(f"e{k}") for k in range(len(domains))], F.lit(0.0)) * F.sqrt("n") >= LEAST_EVIDENCE
-    found = seen.where(F.col("n") >= LEAST_DOCUMENTS).select("word", "n", *evidence).where(clear).drop("n")
+    clear = F.greatest(*[F.abs(f"e{k}") for k in range(len(domains))], F.lit(0.0)) * F.sqrt("n")
+    found = seen.where(F.col("n") >= LEAST_DOCUMENTS).select("word", "n", *evidence).withColumn("clear", clear)
+    found = found.where(F.col("clear") >= LEAST_EVIDENCE).orderBy(F.desc("clear"), "word").limit(EVIDENCE_WORDS).drop("n", "clear")
     return written(found, "word-evidence"), [float(np.log((size + 0.5) / (total + 0.5 * len(n)))) for size in n]
 
 
@@ -62,7 +64,7 @@ def domain_posteriors(docs: DataFrame, labels: DataFrame, domains: list[str]) ->
     its number of copies. ``doc`` is a key of id and text."""
     evidence, priors = word_evidence(docs, labels, domains)
     doc = F.xxhash64("doc_id", "text").alias("doc")
-    sums = docs.select(doc, F.explode(F.array_distinct(_words(F.col("text")))).alias("word")).join(evidence, "word").groupBy(
+    sums = docs.select(doc, F.explode(F.array_distinct(_words(F.col("text")))).alias("word")).join(F.broadcast(evidence), "word").groupBy(
         "doc").agg(*[F.sum(f"e{k}").alias(f"e{k}") for k in range(len(domains))], F.count("*").alias("n"))
     sizes = docs.select(doc, F.size(_words(F.col("text"))).cast("double").alias("n_tokens")).groupBy("doc").agg(
         F.first("n_tokens").alias("n_tokens"), F.count("*").alias("copies"))
