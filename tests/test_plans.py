@@ -74,7 +74,7 @@ def test_crawl_is_shared_until_an_input_table_changes(spark, data_root, tmp_path
 
     folder = str(tmp_path)
     for name in crawl.INPUTS:
-        shutil.copy(os.path.join(data_root, "sf0.001", f"{name}.parquet"), folder)
+        shutil.copyfile(os.path.join(data_root, "sf0.001", f"{name}.parquet"), os.path.join(folder, f"{name}.parquet"))
     first = crawl.Crawl.of(spark, folder)
     assert crawl.Crawl.of(spark, folder) is first
     reached = first.nodes.count()

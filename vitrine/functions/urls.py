@@ -45,10 +45,18 @@ def _lower_origin(u: Column) -> Column:
     return F.when(origin != "", F.concat(F.lower(origin), F.substr(u, F.length(origin) + 1))).otherwise(u)
 
 
+def join_url(base: str, href: str) -> str:
+    """``href`` against ``base``; a malformed one is returned as it stands."""
+    try:
+        return urljoin(base, href)
+    except ValueError:
+        return href
+
+
 @F.pandas_udf(T.StringType())
 def _urljoin(base: pd.Series, href: pd.Series) -> pd.Series:
     return pd.Series(
-        [None if b is None or h is None else urljoin(b, h) for b, h in zip(base, href)],
+        [None if b is None or h is None else join_url(b, h) for b, h in zip(base, href)],
         dtype=object,
     )
 

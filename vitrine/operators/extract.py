@@ -81,9 +81,10 @@ def _parse_udf(locators):
             else:
                 try:
                     doc = htmltree.parse_html(body)
+                except (AssertionError, ValueError):  # what the HTML parser raises on broken markup
+                    err = PARSE_ERROR
+                else:
                     values = {n: htmltree.evaluate(doc, doc.root, loc) for n, loc in fields.items()}
-                except Exception:
-                    values, err = {}, PARSE_ERROR
             for n in names:
                 out[n].append(values.get(n, []))
             errors.append(err)

@@ -15,6 +15,7 @@ from __future__ import annotations
 
 from bisect import bisect_right
 from dataclasses import dataclass, field
+from collections import Counter
 from html.parser import HTMLParser
 
 VOID = frozenset(
@@ -87,6 +88,7 @@ class _Builder(HTMLParser):
         self.root = Node("#root", {}, None, 0)
         self.root.pos = -1
         self.stack = [self.root]
+        self.open_tags = Counter()  # tells at once that nothing is there to close, however deep the nesting
         self.elements = []
 
     def _next(self):
@@ -96,9 +98,12 @@ class _Builder(HTMLParser):
     def _close_to(self, i):
         while len(self.stack) > i:
             node = self.stack.pop()
+            self.open_tags[node.tag] -= 1
             node.end = len(self.elements) - 1
 
     def _close_last(self, names, stop):
+        if not any(self.open_tags[t] for t in names):
+            return
         for i in range(len(self.stack) - 1, 0, -1):
             t = self.stack[i].tag
             if t in names:
@@ -131,6 +136,7 @@ class _Builder(HTMLParser):
             node.end = node.pos
         else:
             self.stack.append(node)
+            self.open_tags[tag] += 1
 
     def handle_startendtag(self, tag, attrs):
         self.handle_starttag(tag, attrs)
@@ -138,7 +144,7 @@ class _Builder(HTMLParser):
             self.handle_endtag(tag)
 
     def handle_endtag(self, tag):
-        if tag in VOID:
+        if tag in VOID or not self.open_tags[tag]:
             return
         for i in range(len(self.stack) - 1, 0, -1):
             if self.stack[i].tag == tag:
@@ -382,8 +388,6 @@ def _read(nodes, how):
 
 
 def read_text(doc, context, loc: Text):
-    if len(loc.paths) == 1:
-        return [v for _, v in _read(select(doc, context, loc.paths[0]), loc.read)]
     merged = {}
     for path in loc.paths:
         for k, v in _read(select(doc, context, path), loc.read):

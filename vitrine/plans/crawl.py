@@ -79,13 +79,13 @@ class Crawl:
 
     _built: dict = {}
 
-    def __init__(self, spark: SparkSession, tables_dir: str, max_depth: int = 10_000):
+    def __init__(self, spark: SparkSession, tables_dir: str, max_depth: int | None = None):
         self.spark = spark
         self.tables_dir = tables_dir
         self.max_depth = max_depth
 
     @classmethod
-    def of(cls, spark: SparkSession, tables_dir: str, max_depth: int = 10_000) -> "Crawl":
+    def of(cls, spark: SparkSession, tables_dir: str, max_depth: int | None = None) -> "Crawl":
         """The session's crawl of ``tables_dir``, built once while its input tables keep
         their size, file count and modification time; its stages are checkpointed, so
         reusing them reads their files. A changed table or a new session starts a new

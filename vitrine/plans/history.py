@@ -70,10 +70,10 @@ def upsert_catalog(spark, tables_dir, run_date: date | None = None):
 
 def price_changes(spark, tables_dir):
     old = latest_captures(read_table(spark, tables_dir, "prior_products")).select(
-        "product_url", F.col("price").alias("old_price"), F.col("run_date").alias("old_run_date")
+        "domain_url", "product_url", F.col("price").alias("old_price"), F.col("run_date").alias("old_run_date")
     )
-    new = current_products(spark, tables_dir).select("product_url", F.col("price").alias("new_price"))
-    return old.join(new, "product_url").where(F.col("old_price") != F.col("new_price")).select(
+    new = current_products(spark, tables_dir).select("domain_url", "product_url", F.col("price").alias("new_price"))
+    return old.join(new, ["domain_url", "product_url"]).where(F.col("old_price") != F.col("new_price")).select(
         "product_url", "old_price", "new_price", "old_run_date"
     )
 
@@ -174,14 +174,15 @@ def write_catalog_job(spark, tables_dir):
 
 
 def write_rejects_job(spark, tables_dir):
-    """Append the reject log to one folder in two runs, the earlier days and then the latest
-    day, so the second append must keep the first; read the log back."""
+    """Append the reject log to one folder, a run for each day in order; read the log back."""
     log = read_table(spark, tables_dir, "reject_history")
     out = fresh_dir(spark, "rejects")
-    # A global aggregate is exactly one row, so broadcasting it is bounded.
-    latest_day = F.broadcast(log.agg(F.max("run_date").alias("run_date")))
-    write_rejects(log.join(latest_day, "run_date", "left_anti").select(*log.columns), out)
-    write_rejects(log.join(latest_day, "run_date", "left_semi").select(*log.columns), out)
+    if not log.where("run_date is null").isEmpty():
+        write_rejects(log.where("run_date is null"), out)
+    day = log.agg(F.min("run_date")).first()[0]
+    while day is not None:
+        write_rejects(log.where(F.col("run_date") == day), out)
+        day = log.where(F.col("run_date") > day).agg(F.min("run_date")).first()[0]
     return read_rejects(spark, out, schemas.REJECT_HISTORY)
 
 

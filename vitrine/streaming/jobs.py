@@ -36,19 +36,23 @@ from vitrine.plans import staged as ST
 from vitrine.schemas import SITEMAP
 from vitrine.session import fresh_dir
 from vitrine.sources.routing import attach_domain
-from vitrine.sources.tables import read_table
+from vitrine.sources.tables import is_folder, read_table, table_path
 
 STREAM_FILE = "page_stream.parquet"
 
 
 def staged_stream(spark: SparkSession, tables_dir: str, max_files: int = 1) -> DataFrame:
-    """The staged page table of ``tables_dir`` as a stream, with its declared schema."""
-    return (
-        spark.readStream.schema(schemas.PAGE_STREAM)
-        .option("pathGlobFilter", STREAM_FILE)
-        .option("maxFilesPerTrigger", max_files)
-        .parquet(tables_dir)
-    )
+    """The staged page table of ``tables_dir`` as a stream, with its declared schema.
+
+    A table stored as a folder is read file by file, those that arrive later included. One
+    stored as a single file is picked out of ``tables_dir`` by name.
+    """
+    read_table(spark, tables_dir, "page_stream")  # refuses a table of another shape
+    reader = spark.readStream.schema(schemas.PAGE_STREAM).option("maxFilesPerTrigger", max_files)
+    path = table_path(tables_dir, "page_stream")
+    if is_folder(spark, path):
+        return reader.parquet(path)
+    return reader.option("pathGlobFilter", STREAM_FILE).parquet(tables_dir)
 
 
 def parsed_stream(stream: DataFrame, stage: str) -> DataFrame:
