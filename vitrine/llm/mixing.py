@@ -36,7 +36,7 @@ def labelled_domains(labels: DataFrame) -> DataFrame:
 
 
 def _words(text: Column) -> Column:
-    return F.filter(F.split(F.coalesce(text, F.lit("")), r"\s+"), lambda w: w != "")
+    return F.array_remove(F.split(F.coalesce(text, F.lit("")), r"\s+"), "")
 
 
 def word_evidence(docs: DataFrame, labels: DataFrame, domains: list[str]) -> tuple[DataFrame, list[float]]:
@@ -63,14 +63,15 @@ def domain_posteriors(docs: DataFrame, labels: DataFrame, domains: list[str]) ->
     """doc, n_tokens and a probability per domain (p0, p1, ...) for each distinct row of ``docs``, with
     its number of copies. ``doc`` is a key of id and text."""
     evidence, priors = word_evidence(docs, labels, domains)
-    doc = F.xxhash64("doc_id", "text").alias("doc")
-    sums = docs.select(doc, F.explode(F.array_distinct(_words(F.col("text")))).alias("word")).join(F.broadcast(evidence), "word").groupBy(
-        "doc").agg(*[F.sum(f"e{k}").alias(f"e{k}") for k in range(len(domains))], F.count("*").alias("n"))
-    sizes = docs.select(doc, F.size(_words(F.col("text"))).cast("double").alias("n_tokens")).groupBy("doc").agg(
-        F.first("n_tokens").alias("n_tokens"), F.count("*").alias("copies"))
-    logs = [F.coalesce(f"e{k}", F.lit(0.0)) + prior for k, prior in enumerate(priors)]
-    scored = sizes.join(sums.select("doc", *[f"e{k}" for k in range(len(domains))]), "doc", "left").select(
-        "doc", "n_tokens", "copies", F.array(*logs).alias("logs"))
+    words = docs.select(F.xxhash64("doc_id", "text").alias("doc"), _words(F.col("text")).alias("words")).select(
+        "doc", F.size("words").cast("double").alias("n_tokens"), F.posexplode_outer(F.array_distinct("words")).alias("at", "word"))
+    # One pass reads each text once: its first word also stands for the row itself.
+    first = F.coalesce("at", F.lit(0)) == 0
+    found = words.join(F.broadcast(evidence), "word", "left").where(first | F.col("e0").isNotNull())
+    sums = found.groupBy("doc").agg(F.first("n_tokens").alias("n_tokens"), F.count_if(first).alias("copies"),
+                                    *[F.sum(f"e{k}").alias(f"e{k}") for k in range(len(domains))])
+    logs = [F.coalesce(F.col(f"e{k}") / F.col("copies"), F.lit(0.0)) + prior for k, prior in enumerate(priors)]
+    scored = sums.select("doc", "n_tokens", "copies", F.array(*logs).alias("logs"))
     scored = scored.withColumn("odds", F.transform("logs", lambda x: F.exp(x - F.array_max("logs"))))
     total = F.aggregate("odds", F.lit(0.0), lambda a, x: a + x)
     return written(scored.select("doc", "n_tokens", "copies", *[(F.col("odds")[k] / total).alias(f"p{k}") for k in range(len(domains))]),
