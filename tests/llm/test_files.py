@@ -6,6 +6,7 @@ import os
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -32,6 +33,16 @@ def test_written_ids_are_the_tokenizers(documents):
     assert packed_ids.read_ids(packed_ids.write_ids(documents([]), definition)).count() == 0
 
 
+def test_remembered_words_keep_the_tokenizers_ids():
+    random = np.random.default_rng(5)
+    parts = ["a", "É", "é", "'re", ".", ",", ")", '"', "1", "中", "\u0301", "İ", "Σ", " ", " ", " ", "…", "x"]
+    texts = ["".join(random.choice(parts, random.integers(0, 12))) for _ in range(5000)]
+    words = packed_ids.WordTokenizer(packed_ids.tokenizer_definition())
+    sizes, ids = words.encode(pa.array(texts))
+    want = [words.tokenizer.encode(t, add_special_tokens=False).ids + [1] for t in texts]
+    assert [x.tolist() for x in np.split(ids, np.cumsum(sizes)[:-1])] == want
+
+
 def test_archives_give_back_their_pages(spark):
     pages = [(3, "http://a/1", "<p>ä</p>"), (1, "http://a/2", "<p>ä</p>"), (2, None, None), (7, "http://a/3", ""), (8, "http://a/4", "x" * 100_000)]
     index = warc.write_archives(spark.createDataFrame(pages, "page_id long, url string, html string"))

@@ -107,10 +107,12 @@ class WordTokenizer:
     """Ids of words from a tokenizer that never joins text across ASCII white space.
 
     Most words of a text have been seen before, so their ids are kept. New words are
-    encoded many at a time, parted by a character of their own.
+    encoded many at a time, parted by a character of their own. A word that closes with
+    punctuation is put together from both parts where the tokenizer cuts there anyway.
     """
 
     PART = "\x00"
+    CLOSING = ".,;:!?)]\""
 
     def __init__(self, definition: str):
         from tokenizers import Tokenizer
@@ -118,12 +120,26 @@ class WordTokenizer:
         self.tokenizer = Tokenizer.from_str(definition)
         part = self._ids(self.PART)
         self.part = part[0] if len(part) == 1 else None
+        cut = self.tokenizer.pre_tokenizer
+        self.closing = "".join(c for c in self.CLOSING if cut and len(cut.pre_tokenize_str(f"a{c}")) == 2)
         self.known: dict[str, bytes] = {}
 
     def _ids(self, text: str) -> list[int]:
-        return self.tokenizer.encode(text, add_special_tokens=False).ids
+        return self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
 
     def _learn(self, words: list[str]) -> None:
+        closed, parts = [], {}
+        for word in words:
+            stem = word.rstrip(self.closing)
+            if len(stem) < len(word) and stem[-1:].lower().isalpha():  # a mark would join the punctuation
+                closed.append((word, stem, word[len(stem):]))
+                parts[stem] = parts[word[len(stem):]] = None
+            else:
+                parts[word] = None
+        self._encode_words([w for w in parts if w not in self.known])
+        self.known.update((word, self.known[stem] + self.known[end]) for word, stem, end in closed)
+
+    def _encode_words(self, words: list[str]) -> None:
         for at in range(0, len(words), 500):
             some = words[at:at + 500]
             ids = np.array(self._ids(f" {self.PART} ".join(some)), "<u4")
