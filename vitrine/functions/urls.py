@@ -41,7 +41,7 @@ def host(url: Column | str) -> Column:
 
 
 def _lower_origin(u: Column) -> Column:
-    origin = F.regexp_extract(u, _ORIGIN, 1)
+    origin = F.regexp_extract(u, r"^([A-Za-z][A-Za-z0-9+.\-]*:(?://[^/?#]*)?)", 1)
     return F.when(origin != "", F.concat(F.lower(origin), F.substr(u, F.length(origin) + 1))).otherwise(u)
 
 
@@ -94,3 +94,11 @@ def with_resolved(df: DataFrame, base: str, href: str, into: str) -> DataFrame:
     step4 = step3.withColumn(tmp[6], _urljoin(F.when(unhandled, b), F.when(unhandled, h)))
     step5 = step4.withColumn(into, identity(F.coalesce(fast, slow)))
     return step5.withColumn(into, _lower_origin(F.col(into))).drop(*tmp)
+
+
+def with_page_base(pages: DataFrame, url: str, base_hrefs: str, into: str) -> DataFrame:
+    """pages + ``into``: what links of the page resolve against, its first ``<base href>``
+    (itself resolved against the page's URL), or the URL when there is none."""
+    href = f"__{into}_href"
+    found = pages.withColumn(href, F.coalesce(F.try_element_at(F.col(base_hrefs), F.lit(1)), F.lit("")))
+    return with_resolved(found, url, href, into).drop(href)

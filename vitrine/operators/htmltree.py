@@ -216,10 +216,12 @@ class Text:
     ``attr:NAME`` (the attribute, skipped where absent) or ``attr0:NAME``
     (the attribute, ``''`` where absent). Results of a union are merged in
     document order, each node once. The value is always a list of strings.
+    containing: keep only values that hold this text.
     """
 
     paths: tuple
     read: str = "own"
+    containing: str = ""
 
 
 @dataclass(frozen=True)
@@ -391,7 +393,8 @@ def read_text(doc, context, loc: Text):
     merged = {}
     for path in loc.paths:
         for k, v in _read(select(doc, context, path), loc.read):
-            merged[k] = v
+            if loc.containing in v:
+                merged[k] = v
     return [merged[k] for k in sorted(merged)]
 
 
@@ -438,8 +441,8 @@ def me(tag=None, **kw) -> Step:
     return Step("self", tag, **kw)
 
 
-def text(*steps, read="own") -> Text:
-    return Text((tuple(steps),), read)
+def text(*steps, read="own", containing="") -> Text:
+    return Text((tuple(steps),), read, containing)
 
 
 def union(*paths, read="own") -> Text:

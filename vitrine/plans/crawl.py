@@ -29,7 +29,7 @@ from vitrine.operators import catalog_rows as CR
 from vitrine.operators import graph
 from vitrine.operators import products as PR
 from vitrine.operators.extract import extract_fields
-from vitrine.operators.links import XML, category_entries, page_edges, sitemap_entries, sitemap_locations
+from vitrine.operators.links import XML, category_entries, no_trail, page_edges, sitemap_entries, sitemap_locations
 from vitrine.plans import staged as ST
 from vitrine.schemas import LINK_COLUMNS, PRODUCT_COLUMNS, SITEMAP, TABLE
 from vitrine.session import fresh_dir
@@ -50,6 +50,11 @@ def dedupe_pages(pages: DataFrame) -> DataFrame:
     return keep_latest(keyed, ["url"])
 
 
+def stored_urls(pages: DataFrame) -> DataFrame:
+    """url (identity) and page_id of the latest fetch of each URL; bodies are not read."""
+    return keep_latest(pages.select(urls.identity("url").alias("url"), "page_id", "fetched_at"), ["url"]).select("url", "page_id")
+
+
 def parse_pages(routed: DataFrame) -> DataFrame:
     """Parse routed pages once for all stages; split the located values into
     ``seed``, ``listing`` and ``raw`` (product) structs; drop the body."""
@@ -173,12 +178,10 @@ class Crawl:
         """One row per product edge from a reached listing whose target has a page:
         site_id, profile, src_url, pos, product_url, page_id, edge trail."""
         hits = self.product_edges.where(F.col("dst_exists")).select(
-            "profile", "src_url", "pos", F.col("dst_url").alias("product_url"), F.col("trail").alias("edge_trail")
-        )
-        targets = self.pages.select(
-            F.col("url").alias("product_url"), "page_id", "site_id", F.col("profile").alias("__p")
+            "src_url", "pos", F.col("dst_url").alias("product_url"), F.col("trail").alias("edge_trail")
         )
-        return hits.join(targets, "product_url").where(F.col("__p") == F.col("profile")).drop("__p")
+        targets = self.pages.select(F.col("url").alias("product_url"), "page_id", "site_id", "profile")
+        return hits.join(targets, "product_url")
 
     @cached_property
     def visited(self) -> DataFrame:
@@ -233,10 +236,11 @@ class Crawl:
         )
 
     def missing_pages(self) -> DataFrame:
-        """Edges of the walk whose target has no stored page."""
+        """Edges of the walk whose target has no stored page in any shop."""
         out = self.walk_edges.unionByName(self.product_edges)
+        stored = self.shop_pages.select(urls.identity("url").alias("dst_url"))
         return (
-            out.where(~F.col("dst_exists"))
+            out.where(~F.col("dst_exists")).join(stored, "dst_url", "left_anti")
             .select("profile", F.col("dst_url").alias("url"), F.col("dst_stage").alias("stage"),
                     F.lit("missing_page").alias("reason"))
             .dropDuplicates()
@@ -287,9 +291,12 @@ def dedupe_pages_job(spark, tables_dir):
 
 
 def route_pages_job(spark, tables_dir):
-    routed, _ = routing.route_pages(
+    """Pages of enabled shops; the others are written to a reject log of their own."""
+    routed, rejected = routing.route_pages(
         read_table(spark, tables_dir, "shop_pages"), read_table(spark, tables_dir, "site_profiles")
     )
+    today = F.lit(datetime.now(timezone.utc).date()).cast("date")
+    write_rejects(rejected.withColumn("run_date", today), fresh_dir(spark, "route-rejects"))
     return routed.select("page_id", "url", "site_id", "profile", "domain_url")
 
 
@@ -301,7 +308,7 @@ def route_rejects_job(spark, tables_dir):
 
 
 def seed_frontier_job(spark, tables_dir):
-    pages = dedupe_pages(read_table(spark, tables_dir, "shop_pages")).select("url", "page_id")
+    pages = stored_urls(read_table(spark, tables_dir, "shop_pages"))
     return routing.seed_frontier(
         pages, read_table(spark, tables_dir, "crawl_starts"), read_table(spark, tables_dir, "site_profiles")
     )
@@ -357,7 +364,9 @@ def unreached_pages_job(spark, tables_dir):
 def unseen_links_job(spark, tables_dir):
     """Subcategory edges of the walk whose target was not yet seen when they were found."""
     crawl = Crawl.of(spark, tables_dir)
-    seen = crawl.nodes.groupBy("url").agg(F.min("depth").alias("seen_depth"))
+    linked = crawl.walk_edges.unionByName(crawl.product_edges).select(
+        F.col("dst_url").alias("url"), (F.col("src_depth") + 1).alias("depth"))
+    seen = crawl.nodes.select("url", "depth").unionByName(linked).groupBy("url").agg(F.min("depth").alias("seen_depth"))
     edges = crawl.walk_edges.where(F.col("kind") == "subcategory")
     fresh = edges.join(seen.withColumnRenamed("url", "dst_url"), "dst_url", "left").where(
         F.col("seen_depth").isNull() | (F.col("seen_depth") > F.col("src_depth"))
@@ -376,33 +385,20 @@ def missing_page_rejects_job(spark, tables_dir):
 def follow_links_job(spark, tables_dir):
     """Product edges of staged listings paired with the stored page of their target."""
     edges = ST.product_links(spark, tables_dir)
-    pages = dedupe_pages(read_table(spark, tables_dir, "shop_pages")).select(
-        F.col("url").alias("dst_url"), "page_id"
-    )
+    pages = stored_urls(read_table(spark, tables_dir, "shop_pages")).withColumnRenamed("url", "dst_url")
     return edges.join(pages, "dst_url").select("src_url", "pos", "dst_url", "page_id")
 
 
 def extract_links_job(spark, tables_dir):
-    """Link graph of the staged listings (product, next, subcategory) and of the stored
-    start pages (menu and sitemap edges)."""
-    listings = ST.staged_listings(spark, tables_dir).withColumn(
-        "read_as", F.when(CR.page_kind() == CR.HUB, F.lit("hub")).otherwise(F.lit("listing"))
-    )
+    """The link graph: menu, sitemap, subcategory, next-page and product links, repeats kept."""
     crawl = Crawl.of(spark, tables_dir)
-    staged_edges = page_edges(
-        listings.withColumn("listing", F.col("raw"))
-        .withColumn("seed", F.struct(F.array().cast("array<string>").alias("nav")))
-        .withColumn("sitemap_locs", F.array().cast("array<string>"))
-    )
-    # A staged table-store hub gives its subcategory links; every other page its listing links.
-    kinds = listings.select(F.col("url").alias("src_url"), "profile", "read_as").dropDuplicates(["src_url", "profile"])
-    staged_edges = staged_edges.join(kinds, ["src_url", "profile"]).where(
-        (F.col("src_stage") == F.col("read_as"))
-        | ((F.col("read_as") == "hub") & (F.col("profile") != TABLE) & (F.col("src_stage") == "listing"))
-    ).select(*LINK_COLUMNS)
     seeds = crawl.seeds.select(F.col("url").alias("src_url")).distinct()
-    seed_edges = crawl.edges.where(F.col("src_stage") == "seed").join(seeds, "src_url").drop("dst_exists")
-    return staged_edges.unionByName(seed_edges.select(*LINK_COLUMNS))
+    nav = crawl.edges.where(F.col("kind") == "nav").join(seeds, "src_url", "left_semi").select(*LINK_COLUMNS)
+    sitemap = routing.attach_shop(category_urls_job(spark, tables_dir), crawl.site_profiles, "src_url", "left").select(
+        "profile", "src_url", F.lit("seed").alias("src_stage"), "dst_url", F.lit("listing").alias("dst_stage"),
+        F.lit("sitemap").alias("kind"), "pos", no_trail().alias("trail"))
+    subcategories = crawl.walk_edges.where(F.col("kind") == "subcategory").select(*LINK_COLUMNS)
+    return nav.unionByName(sitemap).unionByName(subcategories).unionByName(ST.listing_links(spark, tables_dir))
 
 
 def catalog_product_visits_job(spark, tables_dir):

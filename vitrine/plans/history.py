@@ -63,9 +63,14 @@ def _today() -> date:
     return datetime.now(timezone.utc).date()
 
 
-def upsert_catalog(spark, tables_dir, run_date: date | None = None):
+def upsert_catalog(spark, tables_dir, run_date: date | None = None, out: str | None = None):
+    """Write the next version of the catalog to the new folder ``out`` and return it read back.
+    The version before stays as it is, so a run that fails loses nothing."""
     old = latest_captures(read_table(spark, tables_dir, "prior_products"))
-    return merge_catalog(old, current_products(spark, tables_dir), run_date or _today())
+    merged = merge_catalog(old, current_products(spark, tables_dir), run_date or _today())
+    out = out or fresh_dir(spark, "catalog")
+    merged.write.parquet(out)
+    return spark.read.schema(schemas.PRIOR_PRODUCTS).parquet(out).select(*CATALOG_COLUMNS)
 
 
 def price_changes(spark, tables_dir):

@@ -21,7 +21,7 @@ from vitrine.operators import catalog_rows as CR
 from vitrine.operators import products as PR
 from vitrine.operators.extract import extract_fields
 from vitrine.operators.staged import parse_staged
-from vitrine.schemas import CARD, MEDIA_COLUMNS, PRODUCT_COLUMNS, SITEMAP, TABLE
+from vitrine.schemas import CARD, LINK_COLUMNS, MEDIA_COLUMNS, PRODUCT_COLUMNS, SITEMAP, TABLE
 from vitrine.sources.routing import attach_domain
 from vitrine.sources.tables import read_table
 
@@ -360,25 +360,32 @@ def _listing_edges_ok(parsed: DataFrame) -> Column:
     return ~((PR.profile() == SITEMAP) & (CR.page_kind() != CR.LISTING))
 
 
+def listing_links(spark, tables_dir) -> DataFrame:
+    """Product and next-page edges of the staged listings, with all link columns."""
+    listings = staged_listings(spark, tables_dir)
+    pages = urls.with_page_base(listings.where(_listing_edges_ok(listings)), "url", "raw.base", "base")
+
+    def edges(hrefs, kind, stage, trail):
+        return F.transform(hrefs, lambda h, i: F.struct(
+            h.alias("href"), i.cast("int").alias("pos"), F.lit(kind).alias("kind"), F.lit(stage).alias("dst_stage"),
+            trail.alias("trail")))
+
+    nxt = first(PR.raw("next"))
+    none = F.array().cast("array<string>")
+    found = pages.select("profile", F.col("url").alias("src_url"), "base", F.inline(F.concat(
+        edges(PR.raw("products"), "product", "product", CR.listing_trail()),
+        edges(F.filter(F.array(nxt), lambda h: h != ""), "next", "listing", none),
+    )))
+    return urls.with_resolved(found, "base", "href", "dst_url").withColumn("src_stage", F.lit("listing")).select(*LINK_COLUMNS)
+
+
 def product_links(spark, tables_dir):
-    parsed = staged_listings(spark, tables_dir)
-    edges = parsed.where(_listing_edges_ok(parsed)).select(
-        F.col("url").alias("src_url"), CR.listing_trail().alias("trail"),
-        F.posexplode(PR.raw("products")).alias("pos", "href"),
-    )
-    return urls.with_resolved(edges, "src_url", "href", "dst_url").select(
-        "src_url", F.col("pos").cast("int").alias("pos"), "dst_url",
-        F.lit("product").alias("dst_stage"), F.lit("product").alias("kind"), "trail",
-    )
+    return listing_links(spark, tables_dir).where(F.col("kind") == "product").select(
+        "src_url", "pos", "dst_url", "dst_stage", "kind", "trail")
 
 
 def next_page_links(spark, tables_dir):
-    parsed = staged_listings(spark, tables_dir)
-    nxt = first(PR.raw("next"))
-    found = parsed.where(_listing_edges_ok(parsed) & (nxt != "")).select(F.col("url").alias("src_url"), nxt.alias("href"))
-    return urls.with_resolved(found, "src_url", "href", "dst_url").select(
-        "src_url", "dst_url", F.lit("listing").alias("dst_stage"), F.lit("next").alias("kind"),
-    )
+    return listing_links(spark, tables_dir).where(F.col("kind") == "next").select("src_url", "dst_url", "dst_stage", "kind")
 
 
 # Monitoring ----------------------------------------------------------------------

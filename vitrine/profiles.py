@@ -34,6 +34,8 @@ _NEXT = union(
 _CONTENT_LINKS = text(d("div", attrs=(("id", "main-content-outer"),)), d("ul"), c("li"), d("a"), read="attr0:href")
 
 
+BASE = text(d("base", attrs=(("href", None),), first=True), read="attr:href")
+
 # A locator that matches nothing: the field is not located in this layout.
 NOTHING = text(me("#none"))
 
@@ -53,6 +55,7 @@ CARD_PROFILE = Profile(
         "nav": text(d("div", cls="flex items-center space-x-2"), fsib("ul"), c("li"), c("a"), read="attr0:href"),
     },
     listing={
+        "base": BASE,
         "products": text(
             d("div", cls="card-wrapper hn-card-wrapper"),
             d("div", cls="card card--product card--outline"),
@@ -115,6 +118,7 @@ SITEMAP_PROFILE = Profile(
     name=SITEMAP,
     seed={},
     listing={
+        "base": BASE,
         "products": text(d("div", cls="product-info"), c("a"), read="attr0:href"),
         "next": _NEXT,
         "subcategories": _CONTENT_LINKS,
@@ -170,6 +174,7 @@ TABLE_PROFILE = Profile(
         "nav": text(d("div", text="Categories"), up("div"), d("a"), read="attr0:href"),
     },
     listing={
+        "base": BASE,
         "products": text(d("div", cls="image"), c("a"), read="attr0:href"),
         "next": text(d("div", cls="nav-pages"), d("a", cls="right-arrow nav-navigation-link"), read="attr:href"),
         "subcategories": text(
@@ -202,7 +207,7 @@ TABLE_PROFILE = Profile(
         "images": text(d("div", attrs=(("data-type", "image-additional"),)), d("a"), read="attr:href"),
         "trail": text(d("div", attrs=(("id", "location"),)), d("span", attrs=(("itemprop", "name"),)), read="text"),
         "description": text(d("span", attrs=(("itemprop", "description"),)), read="text"),
-        "stock": text(d(text="In Stock")),
+        "stock": text(d(), containing="In Stock"),
         "weight": text(*_C_FEATURES, d("td", text="Weight"), fsib("td"), read="text"),
         "video_onclick": text(
             *_C_RESOURCES, d("a", attrs=(("href", None),), contains=(("onclick", "javascript"),)),
@@ -239,7 +244,7 @@ LINKED_VIDEO_ID = r"/embed/(.*?)&filename"
 # Every anchor of any page, for generic link resolution.
 ANCHORS = {
     "anchors": text(d("a", attrs=(("href", None),)), read="attr:href"),
-    "base": text(d("base", attrs=(("href", None),), first=True), read="attr:href"),
+    "base": BASE,
 }
 
 

@@ -35,13 +35,19 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return found.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(found).isDirectory()
 
 
+def check_schema(spark: SparkSession, path: str, declared: T.StructType) -> None:
+    """Fail unless the files under ``path`` have the declared columns and types. The footers of
+    all files are read, in tasks; a type that differs in one file fails, as does a column too many."""
+    found = spark.read.option("mergeSchema", "true").parquet(path).schema
+    if _shape(found) != _shape(declared):
+        raise SchemaMismatch(f"{path}: expected {_shape(declared)}, found {_shape(found)}")
+
+
 def read_table(spark: SparkSession, tables_dir: str, name: str, schema: T.StructType | None = None) -> DataFrame:
     """Read ``<tables_dir>/<name>.parquet`` with its declared schema."""
     declared = schema or schemas.TABLES[name]
     path = table_path(tables_dir, name)
-    found = spark.read.parquet(path).schema  # footer only; no data is read
-    if _shape(found) != _shape(declared):
-        raise SchemaMismatch(f"{path}: expected {_shape(declared)}, found {_shape(found)}")
+    check_schema(spark, path, declared)
     return spark.read.schema(declared).parquet(path)
 
 
@@ -70,9 +76,7 @@ def scan_pages(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFram
     ``path`` is a shop page table (Parquet, or JSON lines with ``fmt='json'``).
     """
     if fmt == "parquet":
-        found = spark.read.parquet(path).schema
-        if _shape(found) != _shape(schemas.SHOP_PAGES):
-            raise SchemaMismatch(f"{path}: expected {_shape(schemas.SHOP_PAGES)}, found {_shape(found)}")
+        check_schema(spark, path, schemas.SHOP_PAGES)
     pages = spark.read.schema(schemas.SHOP_PAGES).format(fmt).load(path)
     return pages.select("page_id", "url", urls.host("url").alias("host"), "html", "fetched_at")
 
