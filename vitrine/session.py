@@ -6,10 +6,8 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-# Tables broadcast by name (shop profiles, start URLs) are configuration, but their
-# size is still checked before a broadcast hint is given.
+# The crawl walk broadcasts a frontier of at most this many rows.
 BROADCAST_MAX_ROWS = 100_000
 
 
@@ -50,13 +48,6 @@ def fresh_dir(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_dir(spark).rstrip('/')}/vitrine-{name}-{uuid.uuid4().hex}"
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """``broadcast(df)`` when it has at most ``max_rows`` rows, else ``df`` unchanged
-    (adaptive execution then picks the join by the measured size)."""
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
-
-
 def spread(df: DataFrame) -> DataFrame:
     """Give a Python-heavy stage at least one task per core.
 
