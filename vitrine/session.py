@@ -1,4 +1,4 @@
-"""Session-level helpers: the shared checkpoint folder and size-checked broadcasts."""
+"""Session-level helpers: the shared checkpoint folder and task spreading."""
 
 from __future__ import annotations
 
