@@ -84,3 +84,20 @@ def test_mixing_meets_its_targets(spark, documents):
     share = rates.agg(F.sum(F.expr("n_tokens * rate * p_toxic")) / F.sum(F.expr("n_tokens * rate"))).first()[0]
     assert abs(share - 0.05) < 0.005
     assert rates.agg(F.min("rate")).first()[0] >= 0
+
+
+def test_mixing_repeats_scarce_domains(spark, documents, caplog):
+    # Made-up texts: one document in ten is toxic, and none is poor.
+    random.seed(6)
+    plain = lambda: [random.choice("river stone cloud quiet morning light".split()) for _ in range(30)]
+    docs = documents([(k, " ".join(plain() + (["kind", "calm"] if k % 10 else ["grr", "pah"]))) for k in range(400)])
+    labels = spark.createDataFrame([(k, 1, int(k % 10 == 0)) for k in range(200)], "doc_id long, quality int, toxic int")
+    rates = mixing.mixing_rates(docs, labels, {"clean": 0.5, "toxic": 0.5})
+    total, toxic = rates.agg(F.sum(F.expr("n_tokens * rate")), F.sum(F.expr("n_tokens * rate * p_toxic"))).first()
+    assert abs(toxic / total - 0.5) < 0.005 and abs(total / (400 * 32) - 1) < 0.005
+    assert not caplog.records
+
+    rates = mixing.mixing_rates(docs, labels, {"clean": 0.4, "poor": 0.2, "toxic": 0.4})
+    total, toxic = rates.agg(F.sum(F.expr("n_tokens * rate")), F.sum(F.expr("n_tokens * rate * p_toxic"))).first()
+    assert abs(toxic / total - 0.5) < 0.005
+    assert "target share of: poor" in caplog.text

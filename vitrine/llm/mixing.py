@@ -3,8 +3,8 @@
 A document need not belong to one domain. A naive Bayes classifier, fitted on the labelled
 documents, gives each document a probability per domain. Every document then gets a rate,
 its expected number of copies. Rates start at one and are moved by projected gradient
-steps until the expected tokens of each domain meet the targets in the least-squares sense,
-with no rate below zero.
+steps until the expected tokens of each domain meet its share of the corpus, with no rate
+below zero. Documents of a scarce domain are repeated, those of an abundant one thinned out.
 
 Everything is built-in DataFrame functions. Steps read one narrow table and send home a few
 sums per domain, so their cost does not depend on the length of the texts.
@@ -12,12 +12,16 @@ sums per domain, so their cost does not depend on the length of the texts.
 
 from __future__ import annotations
 
+import logging
+
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitrine.llm.storage import written
 
+logger = logging.getLogger(__name__)
+
 TARGETS = {"clean": 0.97, "poor": 0.02, "toxic": 0.01}  # wanted shares of the tokens
 LABELLED_ROWS = 10_000  # about so many labelled documents train the classifier
 LEAST_DOCUMENTS = 4  # labelled documents that a word must occur in to count as evidence
@@ -25,6 +29,7 @@ LEAST_EVIDENCE = 5.0  # and how clear its evidence must be: log odds times the r
 EVIDENCE_WORDS = 50_000  # the clearest words make up the classifier, which bounds its size
 STEPS = 25
 TOLERANCE = 1e-4  # of all tokens
+DAMPING = 1e-6  # keeps rates finite where targets contradict each other
 
 
 def labelled_domains(labels: DataFrame) -> DataFrame:
@@ -56,7 +61,9 @@ def word_evidence(docs: DataFrame, labels: DataFrame, domains: list[str]) -> tup
     clear = F.greatest(*[F.abs(f"e{k}") for k in range(len(domains))], F.lit(0.0)) * F.sqrt("n")
     found = seen.where(F.col("n") >= LEAST_DOCUMENTS).select("word", "n", *evidence).withColumn("clear", clear)
     found = found.where(F.col("clear") >= LEAST_EVIDENCE).orderBy(F.desc("clear"), "word").limit(EVIDENCE_WORDS).drop("n", "clear")
-    return written(found, "word-evidence"), [float(np.log((size + 0.5) / (total + 0.5 * len(n)))) for size in n]
+    # A domain without labelled documents has nothing to be recognized by, so no document counts as its own.
+    priors = [float(np.log((size + 0.5) / (total + 0.5 * len(n)))) if size or not any(n) else float("-inf") for size in n]
+    return written(found, "word-evidence"), priors
 
 
 def domain_posteriors(docs: DataFrame, labels: DataFrame, domains: list[str]) -> DataFrame:
@@ -78,42 +85,72 @@ def domain_posteriors(docs: DataFrame, labels: DataFrame, domains: list[str]) ->
                    "domain-posteriors")
 
 
-def fit_rates(posteriors: DataFrame, shares: list[float]) -> Column:
+def fit_rates(posteriors: DataFrame, shares: dict[str, float]) -> Column:
     """The rate of each row of ``posteriors`` as a column expression.
 
-    Targets are the shares of the corpus whose leading domain is used just once. A domain
-    that has less than its share keeps what it has, so nothing is repeated to fill it up.
+    Each target is its share of the corpus's tokens, so a scarce domain's documents get rates
+    above one. Rates stay as close to one as the targets allow. A domain that no document is
+    likelier to belong to than its share cannot reach it in any mix: it is reported and keeps
+    what it has, and the others divide the rest.
     """
-    k = range(len(shares))
+    k, domains = range(len(shares)), np.array(list(shares))
     tokens = F.col("n_tokens") * F.col("copies")
-    supply = np.array([x or 0.0 for x in posteriors.agg(*[F.sum(tokens * F.col(f"p{i}")) for i in k]).first()])
-    lead = int(np.argmax(shares))
-    targets = np.minimum(supply, np.array(shares) * supply[lead] / shares[lead])
-
-    rate = F.lit(1.0)
-    pairs = [(i, j) for i in k for j in k if i <= j]
-    for _ in range(STEPS):
+    *sums, = posteriors.where("n_tokens > 0").agg(*[F.sum(tokens * F.col(f"p{i}")) for i in k], *[F.max(f"p{i}") for i in k]).first()
+    supply, highest = np.array([x or 0.0 for x in sums]).reshape(2, -1)
+    wanted = np.array(list(shares.values())) / sum(shares.values())
+    reached = highest > wanted
+    if supply.sum() and not reached.all():
+        logger.warning("No mix of the documents reaches the target share of: %s", ", ".join(domains[~reached]))
+    fitted = np.flatnonzero(reached)
+    if not len(fitted) or not supply.sum():
+        return F.lit(1.0)
+    total = supply.sum()
+    targets = wanted[fitted] / wanted[fitted].sum() * (total - supply[~reached].sum())
+
+    # Least change means rates of max(0, 1 + weights * probabilities). The weights minimize a
+    # convex function whose gradient is the excess over the targets.
+    damping = DAMPING * supply[fitted]
+    pairs = [(a, b) for a in range(len(fitted)) for b in range(a, len(fitted))]
+    p = [F.col(f"p{i}") for i in fitted]
+
+    def rate(weights: np.ndarray) -> Column:
+        return F.greatest(F.lit(0.0), sum((x * float(w) for x, w in zip(p, weights)), F.lit(1.0)))
+
+    def measured(weights: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
         moving = F.when(F.col("rate") > 0, tokens).otherwise(0.0)
-        *sums, = posteriors.withColumn("rate", rate).agg(
-            *[F.sum(tokens * F.col("rate") * F.col(f"p{i}")) for i in k],
-            *[F.sum(moving * F.col(f"p{i}") * F.col(f"p{j}")) for i, j in pairs]).first()
-        excess = np.array([x or 0.0 for x in sums[:len(shares)]]) - targets
-        if np.abs(excess).max() <= TOLERANCE * max(supply.sum(), 1.0):
+        value, *sums = posteriors.withColumn("rate", rate(weights)).agg(
+            F.sum(tokens * F.col("rate") * F.col("rate")), *[F.sum(tokens * F.col("rate") * x) for x in p],
+            *[F.sum(moving * p[a] * p[b]) for a, b in pairs]).first()
+        curve = np.diag(damping)
+        for (a, b), x in zip(pairs, sums[len(p):]):
+            curve[a, b] += x
+            curve[b, a] = curve[a, b]
+        return value / 2 - targets @ weights + damping @ weights**2 / 2, np.array(sums[:len(p)]) - targets, curve
+
+    weights = np.zeros(len(fitted))
+    value, excess, curve = measured(weights)
+    for _ in range(STEPS):
+        slope = excess + damping * weights
+        if np.abs(slope).max() <= TOLERANCE * total:
             break
-        # The gradient, scaled by the curvature that the domains share.
-        curve = np.zeros((len(shares), len(shares)))
-        for (i, j), x in zip(pairs, sums[len(shares):]):
-            curve[i, j] = curve[j, i] = x or 0.0
-        step = np.linalg.lstsq(curve + 1e-9 * max(np.trace(curve), 1e-9) * np.eye(len(shares)), excess, rcond=None)[0]
-        rate = F.greatest(F.lit(0.0), rate - sum((F.col(f"p{i}") * float(step[i]) for i in k), F.lit(0.0)))
-    return rate
+        step, length = np.linalg.solve(curve, slope), 1.0
+        while True:
+            tried = measured(weights - length * step)
+            if tried[0] <= value - 1e-4 * length * (slope @ step) or length < 1e-6:
+                break
+            length /= 2
+        weights = weights - length * step
+        value, excess, curve = tried
+    if np.abs(excess).max() > 2 * TOLERANCE * total:
+        logger.warning("The target shares contradict each other; tokens above them: %s", dict(zip(domains[fitted].tolist(), excess.tolist())))
+    return rate(weights)
 
 
 def mixing_rates(docs: DataFrame, labels: DataFrame, targets: dict[str, float] = TARGETS) -> DataFrame:
     """doc (a key of id and text), n_tokens, rate and domain probabilities per distinct row of ``docs``."""
     domains = list(targets)
     posteriors = domain_posteriors(docs, labelled_domains(labels), domains)
-    return posteriors.select("doc", "n_tokens", fit_rates(posteriors, list(targets.values())).alias("rate"),
+    return posteriors.select("doc", "n_tokens", fit_rates(posteriors, targets).alias("rate"),
                              *[F.col(f"p{k}").alias(f"p_{d}") for k, d in enumerate(domains)])
 
 
