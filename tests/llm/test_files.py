@@ -73,6 +73,20 @@ def test_main_text_of_articles(spark):
     assert got[11].text == "Free text 1\n\nMore 1"
 
 
+def texts_of(spark, pages):
+    rows = [(k, f"http://{host}/{k}", html) for k, (host, html) in enumerate(pages)]
+    found = wrappers.main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    return [r.text for r in sorted(found, key=lambda r: r.page_id)]
+
+
+def test_names_around_an_article_do_not_hide_it(spark):
+    bodies = ["<body class='has-sidebar'><article>text</article>", "<body class='sidebar'><p>text</p>",
+              "<body><article class='post comments'>text</article>", "<body><div class='comments-open'><p>text</p></div>",
+              "<body><div class='widget'><nav>menu</nav><article><p>text</p></article></div>", "<body><form><nav>menu</nav><p>text</p></form>",
+              "<body><aside><article>text</article></aside>", "<body><p>text</p><div class='ad'>buy</div>"]
+    assert texts_of(spark, [(f"h{k}", b) for k, b in enumerate(bodies)]) == ["text"] * len(bodies)
+
+
 def test_wrapper_groups_become_optional():
     first, second = wrappers.parse("<div><p>a</p><p>b</p></div>")[0], wrappers.parse("<div><h2>t</h2><p>a</p></div>")[0]
     assert wrappers.generalize(first.split("\n"), second.split("\n")) == ["div", "?h2", "?#", "?/", "p", "#", "/", "/"]

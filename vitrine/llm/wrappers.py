@@ -33,6 +33,7 @@ TOKEN = re.compile(
     r"|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']++|\"[^\"]*+\"|'[^']*+')*+)>"
     r"|<[!?/][^>]*>", re.S | re.I)
 ATTRIBUTE = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))|(?<![-\w])(hidden)\b", re.I)
+NUMBERED = re.compile(r"[-_]*\d+")
 
 INLINE = set("a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd mark q s samp small span strike "
              "strong sub sup time tt u var wbr".split())
@@ -47,6 +48,7 @@ APART_WORDS = set("ad ads advert advertisement adverts alert aside banner breadc
                   "newsletter notice pager pagination popup promo promotion recommended related replies respond search share "
                   "sharing sidebar signup social sponsor sponsored subscribe toolbar widget".split())
 APART_OUTSIDE = {"header", "masthead"}  # an article's own header holds its title
+PAGE_TAGS = {"html", "body"}
 
 
 def parse(page: str) -> tuple[str, list[tuple[int, str, int]]]:
@@ -115,7 +117,8 @@ def parse(page: str) -> tuple[str, list[tuple[int, str, int]]]:
                 while stack[-1][0] == "p" or stack[-1][0] in CLOSED_BY.get(tag, ()):
                     close()
                 if tag not in VOID and not token[4].endswith("/"):
-                    words = {w for a in ATTRIBUTE.findall(token[4]) for w in re.findall("[a-z]+", "".join(a).lower())}
+                    # Whole names; only numbers are left out, as ids count pages.
+                    words = {NUMBERED.sub("", w) for a in ATTRIBUTE.findall(token[4]) for w in "".join(a).lower().split()} - {""}
                     stack.append((tag, " ".join([tag, *sorted(words)]), [], []))
                     open_tags[tag] = open_tags.get(tag, 0) + 1
     text.append(page[at:])
@@ -200,7 +203,9 @@ def generalize(wrapper: list[str], stream: list[str]) -> list[str]:
 
 
 def slot_kinds(tokens: list[str]) -> list[str]:
-    """For each slot of a stream: 'article', 'apart' (menus, adverts, forms ...) or 'open'."""
+    """For each slot of a stream: 'article', 'apart' (menus, adverts, forms ...), 'named' (apart only
+    by a name or a form, which may enclose a whole page), 'enclosed' (an article element in one of
+    these) or 'open'."""
     kinds, stack = [], ["open"]
     for token in tokens:
         if token == "#":
@@ -211,11 +216,15 @@ def slot_kinds(tokens: list[str]) -> list[str]:
         else:
             tag, *words = token.split(" ")
             kind = stack[-1]
-            if tag in APART_TAGS or not APART_WORDS.isdisjoint(words):
+            if tag in ("article", "main"):
+                kind = "article" if kind in ("open", "article") else "enclosed"
+            elif tag in APART_TAGS and tag != "form":
                 kind = "apart"
-            elif kind == "open" and (tag in APART_OUTSIDE or not APART_OUTSIDE.isdisjoint(words)):
+            elif tag == "form" or tag not in PAGE_TAGS and not APART_WORDS.isdisjoint(words):
+                kind = "apart" if kind == "apart" else "named"
+            elif kind == "open" and tag not in PAGE_TAGS and (tag in APART_OUTSIDE or not APART_OUTSIDE.isdisjoint(words)):
                 kind = "apart"
-            elif kind == "open" and (tag in ARTICLE or not ARTICLE.isdisjoint(words)):
+            elif kind == "open" and not ARTICLE.isdisjoint(words):
                 kind = "article"
             stack.append(kind)
     return kinds
@@ -232,11 +241,15 @@ def article_slots(stream: str, wrapper: str, fixed: list[bool], linked: list[boo
     for token in frame:
         number.append(number[-1] + (token == "#"))
     kinds = [shared[number[i]] if i >= 0 else None for i, j in align(frame, tokens) if j >= 0 and tokens[j] == "#"]
-    kinds = [b if a is None or b == "article" else a for a, b in zip(kinds, own)]
+    kinds = [b if a is None or b in ("article", "enclosed") else a for a, b in zip(kinds, own)]
     if "article" in kinds:
-        return [k == "article" for k in kinds]
+        return [k in ("article", "enclosed") for k in kinds]
+    if "open" not in kinds:
+        return [k == ("enclosed" if "enclosed" in kinds else "named") for k in kinds]
     varying = [k == "open" and not (f or n) for k, f, n in zip(kinds, fixed, linked)]
-    return varying if any(varying) else [k == "open" for k in kinds]
+    if not any(varying):
+        return [k in ("open", "enclosed") for k in kinds]
+    return [k == "enclosed" or v for k, v in zip(kinds, varying)]
 
 
 def infer_wrappers(streams: DataFrame) -> DataFrame:
