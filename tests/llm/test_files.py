@@ -87,6 +87,15 @@ def test_names_around_an_article_do_not_hide_it(spark):
     assert texts_of(spark, [(f"h{k}", b) for k, b in enumerate(bodies)]) == ["text"] * len(bodies)
 
 
+def test_recurring_text_of_an_article_is_kept(spark):
+    body = "<div><h2>{}</h2><p>{}</p></div><div>Same on all</div>"
+    copies = [("copies", "<div><h2>Title</h2></div><div><p>Text</p></div>")] * 4
+    headed = [("headed", body.format("Background", f"Text {k}")) for k in range(4)]
+    lines = [("lines", f"<div><p>La</p><p>La</p><p>La</p></div><div><h2>Song {k}</h2></div>") for k in range(2)]
+    assert texts_of(spark, copies + headed + lines) == (
+        ["Title\n\nText"] * 4 + [f"Background\n\nText {k}" for k in range(4)] + [f"La\n\nLa\n\nLa\n\nSong {k}" for k in range(2)])
+
+
 def test_wrapper_groups_become_optional():
     first, second = wrappers.parse("<div><p>a</p><p>b</p></div>")[0], wrappers.parse("<div><h2>t</h2><p>a</p></div>")[0]
     assert wrappers.generalize(first.split("\n"), second.split("\n")) == ["div", "?h2", "?#", "?/", "p", "#", "/", "/"]

@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from vitrine.llm.storage import written
 
 STREAMS_PER_MERGE = 64
+DIFFERING_PAGES = 3  # so many different pages with one text in a slot show that it is fixed
 REPEATED_GROUP = 3  # sibling elements that a repeated group may span
 
 TOKEN = re.compile(
@@ -49,6 +50,9 @@ APART_WORDS = set("ad ads advert advertisement adverts alert aside banner breadc
                   "sharing sidebar signup social sponsor sponsored subscribe toolbar widget".split())
 APART_OUTSIDE = {"header", "masthead"}  # an article's own header holds its title
 PAGE_TAGS = {"html", "body"}
+# Elements that structure a text; any other one is a container of text.
+TEXT_TAGS = set("p h1 h2 h3 h4 h5 h6 hgroup ul ol li dl dt dd table caption thead tbody tfoot tr td th blockquote pre figure "
+                "figcaption address section details summary".split())
 
 
 def parse(page: str) -> tuple[str, list[tuple[int, str, int]]]:
@@ -230,10 +234,36 @@ def slot_kinds(tokens: list[str]) -> list[str]:
     return kinds
 
 
+def beside(tokens: list[str], chosen: list[bool]) -> list[bool]:
+    """Which slots stand in a container that also holds a chosen slot, or in a part of such a container.
+
+    The page itself only counts as the container of what it holds directly.
+    """
+    outer, is_page, holds, stack = [0], [True], [], [0]  # containers are numbered from the outside in
+    for token in tokens:
+        if token == "#":
+            holds.append(stack[-1])
+        elif token == "/":
+            if len(stack) > 1:
+                stack.pop()
+        elif token.split(" ")[0] in TEXT_TAGS:
+            stack.append(stack[-1])
+        else:
+            outer.append(stack[-1])
+            is_page.append(token.split(" ")[0] in PAGE_TAGS)
+            stack.append(len(outer) - 1)
+    with_chosen = {c for c, x in zip(holds, chosen) if x}
+    found = []
+    for c, around in enumerate(outer):
+        found.append(c in with_chosen or c > 0 and found[around] and not is_page[around])
+    return [found[c] for c in holds]
+
+
 def article_slots(stream: str, wrapper: str, fixed: list[bool], linked: list[bool]) -> list[bool]:
     """Which slots of a page's stream hold its article, by the host's wrapper.
 
-    ``fixed`` marks slots with one text on all pages, ``linked`` those that are mostly links.
+    ``fixed`` marks slots with one text on pages that differ, ``linked`` those that are mostly links.
+    A fixed text beside a varying one, such as a recurring heading, belongs to the article.
     """
     tokens, frame = stream.split("\n"), [t.removeprefix("?") for t in wrapper.split("\n")]
     own, shared = slot_kinds(tokens), slot_kinds(frame)
@@ -249,7 +279,8 @@ def article_slots(stream: str, wrapper: str, fixed: list[bool], linked: list[boo
     varying = [k == "open" and not (f or n) for k, f, n in zip(kinds, fixed, linked)]
     if not any(varying):
         return [k in ("open", "enclosed") for k in kinds]
-    return [k == "enclosed" or v for k, v in zip(kinds, varying)]
+    near = beside(tokens, varying)
+    return [k == "enclosed" or k == "open" and b and not n for k, b, n in zip(kinds, near, linked)]
 
 
 def infer_wrappers(streams: DataFrame) -> DataFrame:
@@ -291,23 +322,27 @@ def main_text(pages: DataFrame) -> DataFrame:
     parsed = pages.select(F.col("page_id").cast("long"), "url", "html").mapInArrow(
         parse_all, "page_id long, url string, stream string, digest string, blocks array<struct<slot int, text string, linked boolean>>")
     host = F.coalesce(F.lower(F.regexp_extract("url", "^[a-zA-Z]+://([^/?#]*)", 1)), F.lit(""))
-    parsed = written(parsed.withColumn("host", host), "parsed-pages")
+    parsed = written(parsed.withColumn("host", host).withColumn("content", F.xxhash64("blocks.text")), "parsed-pages")
 
     streams = written(parsed.groupBy("host", "digest").agg(F.min("stream").alias("stream")), "token-streams")
     each = parsed.select("host", "digest", F.explode("blocks").alias("block")).select("host", "digest", "block.*")
     text = F.xxhash64("text")
     slots = each.groupBy("host", "digest", "slot").agg(
-        ((F.count("*") > 2) & (F.min(text) == F.max(text))).alias("fixed"), (F.avg(F.col("linked").cast("int")) > 0.5).alias("linked"))
+        (F.min(text) == F.max(text)).alias("fixed"), (F.avg(F.col("linked").cast("int")) > 0.5).alias("linked"))
     slots = slots.groupBy("host", "digest").agg(F.array_sort(F.collect_list(F.struct("slot", "fixed", "linked"))).alias("slots"))
+    # Copies of one page say nothing about what its host repeats.
+    contents = parsed.groupBy("host", "digest").agg(F.count_distinct("content").alias("contents"))
+    slots = slots.join(contents, ["host", "digest"])
 
     def choose(batches):
         for batch in batches:
-            hosts, digests, streams, wrappers, slots = (c.to_pylist() for c in batch.columns)
-            keep = [article_slots(s, w, [x["fixed"] for x in f], [x["linked"] for x in f]) for s, w, f in zip(streams, wrappers, slots)]
+            hosts, digests, streams, wrappers, slots, contents = (c.to_pylist() for c in batch.columns)
+            keep = [article_slots(s, w, [x["fixed"] and n >= DIFFERING_PAGES for x in f], [x["linked"] for x in f])
+                    for s, w, f, n in zip(streams, wrappers, slots, contents)]
             yield pa.record_batch([batch.column(0), batch.column(1), pa.array(keep, pa.list_(pa.bool_()))], names=["host", "digest", "keep"])
 
     known = streams.join(infer_wrappers(streams.select("host", "stream")), "host").join(slots, ["host", "digest"])
-    chosen = written(known.select("host", "digest", "stream", "wrapper", "slots").mapInArrow(
+    chosen = written(known.select("host", "digest", "stream", "wrapper", "slots", "contents").mapInArrow(
         choose, "host string, digest string, keep array<boolean>"), "article-slots")
     kept = F.filter("blocks", lambda b: F.get("keep", b["slot"]))
     main = F.coalesce(F.array_join(F.transform(kept, lambda b: b["text"]), "\n\n"), F.lit(""))
