@@ -77,6 +77,20 @@ def test_contamination_equals_brute_force(spark, documents):
     assert sorted((r.doc_id or -1, r.n_words, r.n_hit, r.n_items) for r in got) == sorted(expected)
 
 
+def test_proximity_does_not_depend_on_the_place(spark, documents):
+    item = spark.createDataFrame([(1, "kettle spoon plate")], "item_id long, text string")
+    stretched = "kettle {0} spoon {0} plate".format("x " * 4)  # starts differ by 4 and 8
+    docs = [(k, "y " * k + stretched) for k in range(17)]
+    docs += [(20, "kettle spoon kettle spoon kettle"), (21, "kettle {0} spoon {0} plate".format("x " * 5)), (22, stretched.replace("plate", "x"))]
+    found = {r.doc_id: r.n_near for r in phrases.contamination(documents(docs), item).collect()}
+    assert found == {k: int(k < 17) for k, _ in docs}
+
+    # A word that the item repeats is not several words when a document has it once.
+    item = spark.createDataFrame([(1, "kettle x kettle x kettle")], "item_id long, text string")
+    found = {r.doc_id: r.n_near for r in phrases.contamination(documents([(1, "a kettle b"), (2, "kettle x kettle x kettle")]), item).collect()}
+    assert found == {1: 0, 2: 1}
+
+
 def test_winnowing_keeps_the_rightmost_least_hash(spark, documents):
     texts = ["", "one", "one two", "a a a a a a a a a", "The quick fox and the lazy dog and the quick fox again", "漢字かな交じり文の例です"]
     rows = documents(list(enumerate(texts))).select("text", winnowing.winnow(winnowing.F.col("text")).alias("kept")).collect()

@@ -87,12 +87,11 @@ def find_phrases(docs: DataFrame, items: DataFrame, window_words: int = WINDOW_W
     exact = runs.where(F.col("length") >= F.col("needed")).join(names, "entry").select(
         "doc", "item", F.col("first").alias("start"), "length")
 
-    # Proximity: several rare words start within one stretch; stretches overlap by half.
-    stretches = F.array(F.floor(F.col("start") / SLACK) * 2, F.floor((F.col("start") + SLACK // 2) / SLACK) * 2 + 1)
-    near = shifted.select("doc", "entry", "offset", "needed", F.explode(stretches).alias("stretch")).groupBy(
-        "doc", "entry", "stretch", "needed").agg(F.count("*").alias("n"), F.min("offset").alias("first"), F.max("offset").alias("last"))
-    enough = F.least("needed", F.lit(RAREST))
-    near = near.where((F.col("n") >= enough) & (F.col("last") - F.col("first") >= enough - 1))
+    # Proximity: several rare words whose starts differ by the slack at most, wherever they stand.
+    # One word that occurs twice, or serves two offsets, is still one.
+    stretch = Window.partitionBy("doc", "entry").orderBy("start").rangeBetween(0, SLACK)
+    distinct = F.least(*[F.size(F.collect_set(c).over(stretch)) for c in (F.col("offset"), F.col("start") + F.col("offset"))])
+    near = shifted.withColumn("n", distinct).where(F.col("n") >= F.least("needed", F.lit(RAREST)))
     return written(exact, "phrases"), near.join(names, "entry").select("doc", "item").distinct()
 
 
