@@ -32,3 +32,46 @@ def ngram_profile(text: bytes, bins: int, longest: int = 3) -> np.ndarray:
             counts += np.bincount(code[:size] * np.uint32(2654435761) >> shift, minlength=bins)
     total = counts.sum()
     return np.sqrt(counts / total).astype(np.float32) if total else np.zeros(bins, np.float32)
+
+
+def by_size(batch: pa.RecordBatch, column: int, most: int = 1 << 22):
+    """``batch`` in slices whose texts in ``column`` together have about ``most`` bytes; a longer text stands alone."""
+    ends = np.cumsum(pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy().astype(np.int64)) // most
+    cuts = np.flatnonzero(np.diff(ends)) + 1
+    for start, stop in zip([0, *cuts.tolist()], [*cuts.tolist(), len(batch)]):
+        if stop > start:
+            yield batch.slice(start, stop - start)
+
+
+def cut_words(texts: pa.Array, apart: bytes, breaks: bytes = b"") -> tuple[np.ndarray, pa.Array, np.ndarray]:
+    """Words of texts between the ASCII characters ``apart`` and ``breaks``, with A-Z lower-cased.
+
+    Returns the number of words per text, all words in order, and per word the number of the
+    stretch it stands in. A new stretch starts with every text and at each of ``breaks``.
+    Null texts have no words.
+    """
+    texts = pc.fill_null(texts.cast(pa.large_string()), "")
+    offsets = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset:texts.offset + len(texts) + 1]
+    values = texts.buffers()[2]
+    data = np.frombuffer(values, np.uint8)[offsets[0]:offsets[-1]] if values is not None else np.zeros(0, np.uint8)
+    offsets = offsets - offsets[0]
+    letters, lower = np.ones(256, bool), np.arange(256, dtype=np.uint8)
+    letters[list(apart + breaks)] = False
+    lower[ord("A"):ord("Z") + 1] += 32
+
+    inside = letters[data]
+    edge = np.zeros(len(data) + 1, bool)
+    edge[offsets] = True
+    starts, stops = inside.copy(), inside.copy()
+    starts[1:] &= ~inside[:-1] | edge[1:-1]
+    stops[:-1] &= ~inside[1:] | edge[1:-1]
+    starts = np.flatnonzero(starts)
+    lengths = np.flatnonzero(stops) + 1 - starts
+    words = pa.LargeStringArray.from_buffers(
+        len(starts), pa.py_buffer(np.concatenate([[0], np.cumsum(lengths)]).astype(np.int64)), pa.py_buffer(lower[data[inside]]))
+    marks = offsets[1:]
+    if breaks:
+        closing = np.zeros(256, bool)
+        closing[list(breaks)] = True
+        marks = np.sort(np.concatenate([marks, np.flatnonzero(closing[data])]))
+    return np.diff(np.searchsorted(starts, offsets)), words, np.searchsorted(marks, starts, side="right")
