@@ -89,5 +89,5 @@ def test_a_file_of_another_type_fails_the_read(spark, tmp_path):
     rows.write.parquet(path)
     assert tables.read_table(spark, str(tmp_path), "crawl_starts").count() == 1
     rows.withColumn("start_id", F.col("start_id").cast("int")).write.mode("append").parquet(path)
-    with pytest.raises(Exception, match="CANNOT_MERGE_SCHEMAS"):
+    with pytest.raises(tables.SchemaMismatch, match="start_id.*int"):
         tables.read_table(spark, str(tmp_path), "crawl_starts")

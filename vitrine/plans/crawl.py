@@ -29,6 +29,7 @@ from vitrine.operators import catalog_rows as CR
 from vitrine.operators import graph
 from vitrine.operators import products as PR
 from vitrine.operators.extract import extract_fields
+from vitrine.operators.facet_attributes import facet_attributes
 from vitrine.operators.links import XML, category_entries, no_trail, page_edges, sitemap_entries, sitemap_locations
 from vitrine.plans import staged as ST
 from vitrine.schemas import LINK_COLUMNS, PRODUCT_COLUMNS, SITEMAP, TABLE
@@ -405,6 +406,11 @@ def catalog_product_visits_job(spark, tables_dir):
     return Crawl.of(spark, tables_dir).product_visits()
 
 
+def facet_attributes_job(spark, tables_dir):
+    crawl = Crawl.of(spark, tables_dir)
+    return facet_attributes(crawl.facets(), crawl.specifications(), crawl.product_visits())
+
+
 def site_crawl_summary_job(spark, tables_dir):
     crawl = Crawl.of(spark, tables_dir)
     shops = routing.enabled_shops(crawl.site_profiles).select("site_id")

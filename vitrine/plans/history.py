@@ -9,13 +9,14 @@ from __future__ import annotations
 
 from datetime import date, datetime, timezone
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from vitrine import schemas
 from vitrine.functions import urls
 from vitrine.functions.text import blank, strip
 from vitrine.operators import products as PR
+from vitrine.operators.versions import VALUES, daily_captures, merge_captures, read_versions
 from vitrine.plans import staged as ST
 from vitrine.plans.crawl import Crawl
 from vitrine.session import fresh_dir
@@ -39,19 +40,25 @@ def latest_prior_products(spark, tables_dir):
     return latest_captures(read_table(spark, tables_dir, "prior_products")).select(*CATALOG_COLUMNS)
 
 
-def current_products(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Latest usable staged fetch per product URL, in catalog form (no run_date)."""
-    parsed = attach_domain(ST.usable(ST.staged_products(spark, tables_dir)),
+def staged_catalog_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every usable staged product page in catalog form (no run_date), replays included, with its
+    page_id, fetched_at and arrived_at."""
+    parsed = attach_domain(ST.usable(ST.staged_products(spark, tables_dir, dedupe=False)),
                            read_table(spark, tables_dir, "site_profiles"))
-    latest = keep_latest(parsed, ["url"])
     trail = PR.inherited_trail(ST.row_trail())
-    return latest.select(
+    return parsed.select(
         F.coalesce("domain_url", blank()).alias("domain_url"), F.col("url").alias("product_url"),
         PR.sku().alias("sku"), PR.title().alias("title"), PR.brand().alias("brand"),
         PR.end_category(trail).alias("end_category"), PR.price().alias("price"), PR.stock().alias("stock"),
+        "page_id", "fetched_at", "arrived_at",
     )
 
 
+def current_products(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Latest usable staged fetch per product URL, in catalog form (no run_date)."""
+    return keep_latest(staged_catalog_rows(spark, tables_dir), ["product_url"]).drop("page_id", "fetched_at", "arrived_at")
+
+
 def merge_catalog(old: DataFrame, new: DataFrame, run_date) -> DataFrame:
     """Upsert: new or seen products take the new values and ``run_date``; others keep their row."""
     stamped = new.withColumn("run_date", F.lit(run_date).cast("date")).select(*CATALOG_COLUMNS)
@@ -113,16 +120,73 @@ def category_product_counts(spark, tables_dir):
     return latest.groupBy("domain_url", "end_category").agg(F.count(F.lit(1)).alias("products"))
 
 
-def price_amounts(spark, tables_dir):
-    """Currency sign (text before the first digit, stripped) and amount (first number) of each price."""
-    prior = read_table(spark, tables_dir, "prior_products")
+def split_price() -> list[Column]:
+    """currency (the text before the first digit, stripped) and amount (the first number) of ``price``."""
     number = F.regexp_extract("price", r"[0-9]+(?:\.[0-9]+)?", 0)
-    return prior.select(
-        "product_url", "run_date", "price",
+    return [
         strip(F.regexp_extract("price", r"^[^0-9]*", 0)).alias("currency"),
         F.when(number != "", F.expr("try_cast(regexp_extract(price, '[0-9]+(?:[.][0-9]+)?', 0) AS DECIMAL(12,2))"))
         .alias("amount"),
-    )
+    ]
+
+
+def price_amounts(spark, tables_dir):
+    """Currency sign and amount of each earlier captured price."""
+    return read_table(spark, tables_dir, "prior_products").select("product_url", "run_date", "price", *split_price())
+
+
+# Versions and price index ---------------------------------------------------------
+
+
+def prior_captures(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The rows of earlier runs as captures of their run's day."""
+    return read_table(spark, tables_dir, "prior_products").select(
+        *CATALOG_KEY, *VALUES, F.col("run_date").alias("day"), F.lit(False).alias("staged"),
+        F.lit(None).cast("timestamp_ntz").alias("fetched_at"), F.lit(None).cast("bigint").alias("page_id"))
+
+
+def staged_captures(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The usable staged pages as captures of the day they were fetched, or else arrived."""
+    day = F.to_date(F.coalesce("fetched_at", "arrived_at"))
+    return staged_catalog_rows(spark, tables_dir).select(
+        *CATALOG_KEY, *VALUES, day.alias("day"), F.lit(True).alias("staged"), "fetched_at", "page_id")
+
+
+def catalog_history(spark, tables_dir, path: str | None = None):
+    """Merge the staged pages and the earlier runs into the version table under ``path`` (by
+    default a new one) and return every version of every product.
+
+    The staged pages come first and the earlier runs after them, as late captures: the order does not matter.
+    """
+    path = path or fresh_dir(spark, "catalog-history")
+    merge_captures(staged_captures(spark, tables_dir), path)
+    merge_captures(prior_captures(spark, tables_dir), path)
+    return read_versions(spark, path).drop("captures", "part")
+
+
+def monthly_index(captures: DataFrame) -> DataFrame:
+    """Chained monthly price index per shop from ``captures``: domain_url, month, products, pairs, index_value.
+
+    A product's price in a month is that of its last capture in it with a positive amount. Each month's change
+    is the geometric mean of new over old price of the products that also had a price in the month before, in
+    the same currency. The first month of a shop is 100; a month without such pairs keeps the value before.
+    """
+    priced = daily_captures(captures).select(*CATALOG_KEY, "day", *split_price()).where(F.col("amount") > 0)
+    month = F.trunc("day", "month")
+    last = keep_best(priced.withColumn("month", month), [*CATALOG_KEY, "month"], F.col("day"))
+    before = F.lag(F.struct("month", "currency", "amount")).over(Window.partitionBy(*CATALOG_KEY).orderBy("month"))
+    paired = (F.col("before.month") == F.add_months("month", -1)) & (F.col("before.currency") == F.col("currency"))
+    change = F.when(paired, F.ln(F.col("amount").cast("double") / F.col("before.amount").cast("double")))
+    months = last.withColumn("before", before).withColumn("change", change).groupBy("domain_url", "month").agg(
+        F.count("*").alias("products"), F.count("change").alias("pairs"), F.coalesce(F.avg("change"), F.lit(0.0)).alias("change"))
+    # A row per shop and month, so a shop's months fit one task whatever the size of its catalog.
+    so_far = Window.partitionBy("domain_url").orderBy("month").rowsBetween(Window.unboundedPreceding, 0)
+    return months.select("domain_url", "month", "products", "pairs", (100 * F.exp(F.sum("change").over(so_far))).alias("index_value"))
+
+
+def price_index(spark, tables_dir):
+    """Monthly price index per shop over the earlier runs and the staged pages."""
+    return monthly_index(prior_captures(spark, tables_dir).unionByName(staged_captures(spark, tables_dir)))
 
 
 def reject_summary(spark, tables_dir):
@@ -178,16 +242,22 @@ def write_catalog_job(spark, tables_dir):
     return read_catalog(spark, out, schemas.PRIOR_PRODUCTS)
 
 
+def append_runs(log: DataFrame, out: str) -> None:
+    """Append the runs of ``log`` to the reject log under ``out``, a run for each day in order.
+
+    The log is read once, to part it by day; each run then reads its own day's files.
+    """
+    spark, parted = log.sparkSession, fresh_dir(log.sparkSession, "reject-days")
+    log.hint("rebalance", "run_date").write.partitionBy("run_date").parquet(parted)
+    days = spark.read.schema(log.schema).parquet(parted)
+    for row in days.select("run_date").distinct().orderBy("run_date").collect():
+        write_rejects(days.where(F.col("run_date").eqNullSafe(F.lit(row.run_date))).select(*log.columns), out)
+
+
 def write_rejects_job(spark, tables_dir):
     """Append the reject log to one folder, a run for each day in order; read the log back."""
-    log = read_table(spark, tables_dir, "reject_history")
     out = fresh_dir(spark, "rejects")
-    if not log.where("run_date is null").isEmpty():
-        write_rejects(log.where("run_date is null"), out)
-    day = log.agg(F.min("run_date")).first()[0]
-    while day is not None:
-        write_rejects(log.where(F.col("run_date") == day), out)
-        day = log.where(F.col("run_date") > day).agg(F.min("run_date")).first()[0]
+    append_runs(read_table(spark, tables_dir, "reject_history"), out)
     return read_rejects(spark, out, schemas.REJECT_HISTORY)
 
 

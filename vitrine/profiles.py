@@ -138,7 +138,7 @@ SITEMAP_PROFILE = Profile(
         "cart": text(d("input", attrs=(("value", "Add to cart"),)), read="attr:value"),
         "price": union([d("span", cls="price  ")], [d("span", cls="price-num")], read="text"),
         "strike_price": text(d("span", cls="price-old"), read="text"),
-        "warning": text(_B_DESC, d(text="Warning"), fsib("ul"), c("li")),
+        "warning": text(_B_DESC, d(text="Warning"), fsib("ul", first=True), c("li", first=True), read="string"),
         "description": union([_B_DESC, d("p")], [_B_DESC, d("h5")], read="text"),
         "features": text(d("h5", text="Features:"), fsib("ul"), c("li"), read="text"),
         "trail": text(d("div", cls="breadcrumbs-container"), d("ul"), c("li"), read="text"),
@@ -195,7 +195,7 @@ TABLE_PROFILE = Profile(
         "price_bounds": union(
             [d("label", text="Min Value"), fsib("input")],
             [d("label", text="Max Value"), fsib("input")],
-            read="attr:value",
+            read="attr0:value",
         ),
     },
     product={

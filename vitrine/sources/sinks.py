@@ -14,6 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from vitrine.sources.tables import exists
+
 CATALOG_PARTITIONS = ["domain_url", "run_date"]
 
 # CSV options that keep '' and null apart and keep surrounding spaces.
@@ -67,4 +69,7 @@ def write_rejects(rejects: DataFrame, path: str) -> None:
 
 
 def read_rejects(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """The reject log under ``path``; a log that nothing was appended to has no rows."""
+    if not exists(spark, path):
+        return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(path).select(*[f.name for f in schema.fields])

@@ -1,13 +1,14 @@
 """Reading the stored tables with their declared schemas.
 
 Every read passes an explicit schema. Parquet files whose columns or types
-differ make the job fail instead of being coerced: ``read_table`` compares the
-file's own schema with the declared one before it reads.
+differ make the job fail instead of being coerced: ``read_table`` compares each
+new file's own schema with the declared one before it reads.
 """
 
 from __future__ import annotations
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,6 +16,7 @@ from pyspark.sql import types as T
 
 from vitrine import schemas
 from vitrine.functions import urls
+from vitrine.session import checkpoint_dir
 
 
 class SchemaMismatch(ValueError):
@@ -35,12 +37,44 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return found.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(found).isDirectory()
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at ``path``, in any store that Spark reads."""
+    found = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return found.getFileSystem(spark._jsc.hadoopConfiguration()).exists(found)
+
+
+CHECKED_FILES = "path string, length long, modificationTime timestamp, shape string"
+_checked: dict = {}  # tables this session has checked, with their state at the time
+
+
 def check_schema(spark: SparkSession, path: str, declared: T.StructType) -> None:
-    """Fail unless the files under ``path`` have the declared columns and types. The footers of
-    all files are read, in tasks; a type that differs in one file fails, as does a column too many."""
-    found = spark.read.option("mergeSchema", "true").parquet(path).schema
-    if _shape(found) != _shape(declared):
-        raise SchemaMismatch(f"{path}: expected {_shape(declared)}, found {_shape(found)}")
+    """Fail unless every file under ``path`` has the declared columns and types.
+
+    Each file is checked by itself, so that one lacking a column is not covered by the others.
+    Checked files are remembered in a list under the checkpoint folder: later reads, in this session or
+    another, only open the footers of new and changed files.
+    """
+    state = (spark.sparkContext.applicationId, file_state(spark, path))
+    shape = repr(_shape(declared))
+    if _checked.get((path, shape)) == state:
+        return
+    manifest = f"{checkpoint_dir(spark).rstrip('/')}/vitrine-checked-files"
+    known = spark.read.schema(CHECKED_FILES).parquet(manifest) if exists(spark, manifest) else spark.createDataFrame([], CHECKED_FILES)
+    # Only names, sizes and times of the files are read here, not their content.
+    files = spark.read.format("binaryFile").load(path).select("path", "length", "modificationTime").withColumn("shape", F.lit(shape))
+    new = files.join(known, files.columns, "left_anti").collect()
+
+    def differing(row):
+        found = spark.read.parquet(row.path).schema
+        return None if _shape(found) == _shape(declared) else f"{row.path}: expected {shape}, found {_shape(found)}"
+
+    with ThreadPoolExecutor(16) as pool:
+        wrong = next(filter(None, pool.map(differing, new)), None)
+    if wrong:
+        raise SchemaMismatch(wrong)
+    if new:
+        spark.createDataFrame(new, CHECKED_FILES).coalesce(1).write.mode("append").parquet(manifest)
+    _checked[path, shape] = state
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str, schema: T.StructType | None = None) -> DataFrame:
@@ -51,23 +85,23 @@ def read_table(spark: SparkSession, tables_dir: str, name: str, schema: T.Struct
     return spark.read.schema(declared).parquet(path)
 
 
+def file_state(spark: SparkSession, path: str) -> tuple:
+    """(bytes, files, modification time) of what is stored at ``path``."""
+    found = spark._jvm.org.apache.hadoop.fs.Path(path)
+    fs = found.getFileSystem(spark._jsc.hadoopConfiguration())
+    summary = fs.getContentSummary(found)
+    return summary.getLength(), summary.getFileCount(), fs.getFileStatus(found).getModificationTime()
+
+
 def snapshot(spark: SparkSession, tables_dir: str, names) -> tuple | None:
     """(name, bytes, files, modification time) of each stored table, read from the file
     system without reading data; None for sessions without the JVM file system API."""
     try:
-        jvm, conf = spark._jvm, spark._jsc.hadoopConfiguration()
+        if spark._jvm is None:
+            return None
     except Exception:
         return None
-    if jvm is None:
-        return None
-    found = []
-    for name in names:
-        path = jvm.org.apache.hadoop.fs.Path(table_path(tables_dir, name))
-        fs = path.getFileSystem(conf)
-        summary = fs.getContentSummary(path)
-        found.append((name, summary.getLength(), summary.getFileCount(),
-                      fs.getFileStatus(path).getModificationTime()))
-    return tuple(found)
+    return tuple((name, *file_state(spark, table_path(tables_dir, name))) for name in names)
 
 
 def scan_pages(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
@@ -77,7 +111,8 @@ def scan_pages(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFram
     """
     if fmt == "parquet":
         check_schema(spark, path, schemas.SHOP_PAGES)
-    pages = spark.read.schema(schemas.SHOP_PAGES).format(fmt).load(path)
+    # Lines of JSON carry their types themselves: one that does not fit fails the job.
+    pages = spark.read.schema(schemas.SHOP_PAGES).option("mode", "FAILFAST").format(fmt).load(path)
     return pages.select("page_id", "url", urls.host("url").alias("host"), "html", "fetched_at")
 
 
