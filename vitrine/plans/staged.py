@@ -360,9 +360,9 @@ def _listing_edges_ok(parsed: DataFrame) -> Column:
     return ~((PR.profile() == SITEMAP) & (CR.page_kind() != CR.LISTING))
 
 
-def listing_links(spark, tables_dir) -> DataFrame:
-    """Product and next-page edges of the staged listings, with all link columns."""
-    listings = staged_listings(spark, tables_dir)
+def links_of_listings(listings: DataFrame) -> DataFrame:
+    """Product and next-page edges of parsed ``listings`` (a table or a stream), with all link
+    columns and the listing's page_id."""
     pages = urls.with_page_base(listings.where(_listing_edges_ok(listings)), "url", "raw.base", "base")
 
     def edges(hrefs, kind, stage, trail):
@@ -372,11 +372,16 @@ def listing_links(spark, tables_dir) -> DataFrame:
 
     nxt = first(PR.raw("next"))
     none = F.array().cast("array<string>")
-    found = pages.select("profile", F.col("url").alias("src_url"), "base", F.inline(F.concat(
+    found = pages.select("page_id", "profile", F.col("url").alias("src_url"), "base", F.inline(F.concat(
         edges(PR.raw("products"), "product", "product", CR.listing_trail()),
         edges(F.filter(F.array(nxt), lambda h: h != ""), "next", "listing", none),
     )))
-    return urls.with_resolved(found, "base", "href", "dst_url").withColumn("src_stage", F.lit("listing")).select(*LINK_COLUMNS)
+    return urls.with_resolved(found, "base", "href", "dst_url").withColumn("src_stage", F.lit("listing")).select("page_id", *LINK_COLUMNS)
+
+
+def listing_links(spark, tables_dir) -> DataFrame:
+    """Product and next-page edges of the staged listings."""
+    return links_of_listings(staged_listings(spark, tables_dir)).drop("page_id")
 
 
 def product_links(spark, tables_dir):

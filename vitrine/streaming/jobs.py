@@ -30,6 +30,8 @@ from pyspark.sql import functions as F
 
 from vitrine import profiles as P
 from vitrine import schemas
+from vitrine.functions import urls
+from vitrine.functions.text import last
 from vitrine.operators import products as PR
 from vitrine.operators.extract import extract_fields
 from vitrine.plans import staged as ST
@@ -110,6 +112,23 @@ def reject_stream(stream: DataFrame) -> DataFrame:
     )
 
 
+def product_visit_stream(stream: DataFrame) -> DataFrame:
+    """Product links of staged listings paired with the staged pages they lead to.
+
+    Columns: listing_id, pos, product_id, product_url, trail, end_category. Both sides are kept as state, so
+    a product waits for its listings and a listing for its products, however late the other
+    arrives. The state holds links, URLs and breadcrumbs, never page bodies. The product takes the
+    listing's trail, or its own when that is empty.
+    """
+    links = ST.links_of_listings(parsed_stream(stream, "listing")).where(F.col("kind") == "product").select(
+        F.col("page_id").alias("listing_id"), "pos", F.col("dst_url").alias("product_url"), F.col("trail").alias("listed"))
+    products = parsed_stream(stream, "product").select(
+        F.col("page_id").alias("product_id"), urls.identity("url").alias("product_url"), PR.own_trail().alias("own"))
+    trail = F.when(F.size("listed") > 0, F.col("listed")).otherwise(F.col("own"))
+    return links.join(products, "product_url").select(
+        "listing_id", "pos", "product_id", "product_url", trail.alias("trail"), last(trail).alias("end_category"))
+
+
 def _append_job(spark, tables_dir, name, build) -> DataFrame:
     base = fresh_dir(spark, name)
     out, ckpt = f"{base}/out", f"{base}/checkpoint"
@@ -131,6 +150,10 @@ def stream_rejects_job(spark, tables_dir):
     return _append_job(spark, tables_dir, "rejects", reject_stream)
 
 
+def stream_product_visits_job(spark, tables_dir):
+    return _append_job(spark, tables_dir, "visits", product_visit_stream)
+
+
 # Keyed state ---------------------------------------------------------------------
 
 
