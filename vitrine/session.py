@@ -7,9 +7,6 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-# The crawl walk broadcasts a frontier of at most this many rows.
-BROADCAST_MAX_ROWS = 100_000
-
 
 def _context(spark: SparkSession):
     """The SparkContext, or None for sessions without the RDD API (Spark Connect)."""
@@ -48,6 +45,16 @@ def fresh_dir(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_dir(spark).rstrip('/')}/vitrine-{name}-{uuid.uuid4().hex}"
 
 
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written under the shared checkpoint folder and read again.
+
+    This cuts its lineage, and unlike after ``checkpoint()`` Spark knows how large it is.
+    """
+    path = fresh_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def spread(df: DataFrame) -> DataFrame:
     """Give a Python-heavy stage at least one task per core.
 
