@@ -1,26 +1,17 @@
 """URL expressions: identity, host and reference resolution.
 
-Resolution stays in the JVM for the shapes shop pages use (absolute,
-scheme-relative, root-relative without dot segments, query-only, fragment-only
-and empty hrefs). Only the remaining relative paths go to ``urllib.parse.urljoin``
-in an Arrow-batched ``pandas_udf``; ``when`` keeps other rows out of Python.
+Everything stays in the JVM. References in the shapes that most pages use (absolute,
+scheme-relative, root-relative without dot segments, query-only, fragment-only and empty) only
+take a few string steps. The others are resolved segment by segment.
 """
 
 from __future__ import annotations
 
-import sys
-from urllib.parse import urljoin
-
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from vitrine.functions.text import col_of, strip
 
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 _ABSOLUTE = r"^[A-Za-z][A-Za-z0-9+.\-]*:"
 _DOT_SEGMENT = r"(^|/)\.\.?(/|$|\?|#)"
 _ORIGIN = r"^([A-Za-z][A-Za-z0-9+.\-]*://[^/?#]*)"
@@ -45,20 +36,19 @@ def _lower_origin(u: Column) -> Column:
     return F.when(origin != "", F.concat(F.lower(origin), F.substr(u, F.length(origin) + 1))).otherwise(u)
 
 
-def join_url(base: str, href: str) -> str:
-    """``href`` against ``base``; a malformed one is returned as it stands."""
-    try:
-        return urljoin(base, href)
-    except ValueError:
-        return href
-
-
-@F.pandas_udf(T.StringType())
-def _urljoin(base: pd.Series, href: pd.Series) -> pd.Series:
-    return pd.Series(
-        [None if b is None or h is None else join_url(b, h) for b, h in zip(base, href)],
-        dtype=object,
-    )
+def _merged(base: Column, origin: Column, rest: Column) -> Column:
+    """``rest``, a path with or without a query, against ``base``; ``.`` and ``..`` are worked off."""
+    query = F.regexp_extract(rest, r"\?.+$", 0)
+    base_dir = F.regexp_extract(F.substr(F.substring_index(base, "?", 1), F.length(origin) + 1), r"^(?:.*/)?", 0)
+    path = F.substring_index(rest, "?", 1)
+    parts = F.split(F.when(path.startswith("/"), path).otherwise(F.concat(base_dir, path)), "/")
+    # Empty segments only count at the end, and the end of a path that closes with dots is one.
+    closed = F.element_at(parts, -1).isin("", ".", "..")
+    kept = F.aggregate(parts, F.array().cast("array<string>"), lambda done, part: F.when(
+        part == "..", F.slice(done, 1, F.greatest(F.size(done) - 1, F.lit(0)))).when(
+        part.isin("", "."), done).otherwise(F.concat(done, F.array(part))))
+    end = F.when(closed & (F.size(kept) > 0), F.lit("/")).otherwise(F.lit(""))
+    return F.concat(origin, F.lit("/"), F.array_join(kept, "/"), end, query)
 
 
 def with_resolved(df: DataFrame, base: str, href: str, into: str) -> DataFrame:
@@ -71,7 +61,8 @@ def with_resolved(df: DataFrame, base: str, href: str, into: str) -> DataFrame:
     """
     tmp = [f"__{into}_{k}" for k in ("b", "h", "origin", "scheme", "simple", "fast", "slow")]
     b, h, origin, scheme, simple, fast, slow = (F.col(c) for c in tmp)
-    step1 = df.withColumns({tmp[0]: identity(F.col(base)), tmp[1]: strip(F.col(href))})
+    # Line ends and tabs within a reference are not part of it.
+    step1 = df.withColumns({tmp[0]: identity(F.col(base)), tmp[1]: F.translate(strip(F.col(href)), "\t\r\n", "")})
     step2 = step1.withColumns({
         tmp[2]: F.regexp_extract(b, _ORIGIN, 1),
         tmp[3]: F.regexp_extract(b, r"^([A-Za-z][A-Za-z0-9+.\-]*):", 1),
@@ -89,9 +80,12 @@ def with_resolved(df: DataFrame, base: str, href: str, into: str) -> DataFrame:
     for cond, value in rules:
         chain = F.when(cond, value) if chain is None else chain.when(cond, value)
     step3 = step2.withColumn(tmp[5], chain)
-    # Python sees only the rows no rule above handles; the others pass nulls.
-    unhandled = fast.isNull() & b.isNotNull() & h.isNotNull()
-    step4 = step3.withColumn(tmp[6], _urljoin(F.when(unhandled, b), F.when(unhandled, h)))
+    # A reference with the base's own scheme but no host is relative; with another one it stands for itself.
+    other = h.rlike(_ABSOLUTE) & (F.lower(F.substring_index(h, ":", 1)) != F.lower(scheme))
+    rest = F.when(h.rlike(_ABSOLUTE), F.substr(h, F.length(scheme) + 2)).otherwise(h)
+    whole = F.when(rest.startswith("//"), F.concat(scheme, F.lit(":"), rest))
+    step4 = step3.withColumn(tmp[6], F.when(fast.isNull(), F.when(other | (origin == ""), h).otherwise(
+        F.coalesce(whole, _merged(b, origin, identity(rest))))))
     step5 = step4.withColumn(into, identity(F.coalesce(fast, slow)))
     return step5.withColumn(into, _lower_origin(F.col(into))).drop(*tmp)
 
