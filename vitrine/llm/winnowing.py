@@ -109,35 +109,31 @@ def fingerprint_edits(docs: DataFrame) -> DataFrame:
     rows count once in the order. near_edited and near_next compare the fingerprint with
     the copy's and the next document's.
     """
-    text = F.coalesce("text", F.lit(""))
-    docs = docs.select("doc_id", F.coalesce("doc_id", F.lit(-(1 << 63))).alias("id"), text.alias("text"), F.xxhash64(text).alias("digest"))
+    text, no_id = F.coalesce("text", F.lit("")), F.lit(-(1 << 63))
+    docs = docs.select(F.coalesce("doc_id", no_id).alias("id"), F.xxhash64(text).alias("digest"), text.alias("text"))
     order = written(next_documents(docs), "next-documents")
     quarter = F.floor(F.length("text") / 4).cast("int")
 
-    # Only the start of a text travels to the document before it.
+    # Only the start of a text and its fingerprint travel to the document before it. Both joins below take
+    # the same columns of the documents, so that their texts are shuffled once.
     wanted = written(docs.select("id", "digest", quarter.alias("quarter")).distinct().join(order, ["id", "digest"]), "wanted-starts")
-    starts = docs.join(wanted.select(F.col("id").alias("to_id"), F.col("digest").alias("to_digest"), "quarter",
-                                     F.col("next_id").alias("id"), F.col("next_digest").alias("digest")), ["id", "digest"])
-    starts = starts.select(F.col("to_id").alias("id"), F.col("to_digest").alias("digest"), F.expr("substring(text, 1, quarter)").alias("start"))
-    starts = starts.groupBy("id", "digest").agg(F.first("start").alias("start"))  # repeated rows give equal starts
-
-    edited = F.concat(F.expr("substring(text, 1, length(text) - cast(floor(length(text) / 4) as int))"), F.col("start"))
-    both = docs.join(starts, ["id", "digest"]).select("doc_id", "id", "digest", "text", edited.alias("edited"))
+    following = docs.join(wanted.select(F.col("id").alias("to_id"), F.col("digest").alias("to_digest"), "quarter",
+                                        F.col("next_id").alias("id"), F.col("next_digest").alias("digest")), ["id", "digest"])
+    following = following.select(F.col("to_id").alias("id"), F.col("to_digest").alias("digest"), F.struct(
+        F.expr("substring(text, 1, quarter)").alias("start"), kept_hashes(winnow(F.col("text"))).alias("hashes")).alias("next"))
+    following = following.groupBy("id", "digest").agg(F.first("next").alias("next"))  # repeated rows give equal ones
+
+    edited = F.concat(F.expr("substring(text, 1, length(text) - cast(floor(length(text) / 4) as int))"), F.col("next.start"))
+    both = docs.join(following, ["id", "digest"]).select(F.nullif("id", no_id).alias("doc_id"), "text", edited.alias("edited"), "next.hashes")
     prints = both.select(
-        "doc_id", "id", "digest", F.length("text").cast("long").alias("n_chars"), F.sha2(F.col("edited").cast("binary"), 256).alias("edited_sha256"),
+        "doc_id", F.length("text").cast("long").alias("n_chars"), F.sha2(F.col("edited").cast("binary"), 256).alias("edited_sha256"),
         once(winnow(F.col("text")), lambda v: F.struct(kept_hashes(v).alias("hashes"), kept_places(v).alias("places"))).alias("kept"),
-        kept_hashes(winnow(F.col("edited"))).alias("edited_hashes"))
-    prints = written(prints, "fingerprints")
-
-    hashes = prints.groupBy("id", "digest").agg(F.first("kept.hashes").alias("next_hashes"))
-    following = order.join(hashes.select(F.col("id").alias("next_id"), F.col("digest").alias("next_digest"), "next_hashes"),
-                           ["next_id", "next_digest"]).select("id", "digest", "next_hashes")
-    compared = prints.join(following, ["id", "digest"]).withColumn("hashes", F.col("kept.hashes"))
+        kept_hashes(winnow(F.col("edited"))).alias("edited_hashes"), F.col("hashes").alias("next_hashes"))
     as_text = lambda c: F.array_join(F.col(c).cast("array<string>"), " ")
-    return compared.select(
-        "doc_id", "n_chars", "edited_sha256", as_text("hashes").alias("fingerprint"), as_text("edited_hashes").alias("edited_fingerprint"),
-        likeness(F.col("hashes"), F.col("edited_hashes")).alias("near_edited"),
-        likeness(F.col("hashes"), F.col("next_hashes")).alias("near_next"), F.col("kept.places").alias("places"))
+    return prints.select(
+        "doc_id", "n_chars", "edited_sha256", as_text("kept.hashes").alias("fingerprint"), as_text("edited_hashes").alias("edited_fingerprint"),
+        likeness(F.col("kept.hashes"), F.col("edited_hashes")).alias("near_edited"),
+        likeness(F.col("kept.hashes"), F.col("next_hashes")).alias("near_next"), F.col("kept.places").alias("places"))
 
 
 def document_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
