@@ -16,6 +16,7 @@ from __future__ import annotations
 import os
 import uuid
 import zlib
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -24,11 +25,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from vitrine.llm.storage import open_folder, shared_folder, written
-from vitrine.llm.words import split_words
+from vitrine.llm.words import by_size, split_words
 
 BLOCK_IDS = 1024
 END_ID = 1
-REMEMBERED_WORDS = 1_500_000  # words whose ids a task keeps at hand
+TEXT_AT_ONCE = 6 << 20  # bytes of text encoded together
+REMEMBERED_WORDS = 1_500_000  # words whose ids a Python worker keeps at hand
 
 # Ids per word and bits per id, by selector. Selector 0 marks an id kept aside.
 COUNTS = np.array([1, 240, 60, 30, 20, 15, 12, 10, 8, 7, 6, 5, 4, 3, 2, 1])
@@ -143,10 +145,10 @@ class WordTokenizer:
         for at in range(0, len(words), 500):
             some = words[at:at + 500]
             ids = np.array(self._ids(f" {self.PART} ".join(some)), "<u4")
-            cuts = np.flatnonzero(ids == self.part) if self.part is not None else []
+            cuts = np.flatnonzero(ids == self.part) if self.part is not None else np.zeros(0, int)
             if len(cuts) == len(some) - 1:
-                parts = [x.tobytes() for x in np.split(ids, cuts)]
-                self.known.update(zip(some, [parts[0], *(x[4:] for x in parts[1:])]))
+                data, starts, stops = ids.tobytes(), [0, *(4 * cuts + 4).tolist()], [*(4 * cuts).tolist(), 4 * len(ids)]
+                self.known.update((w, data[a:b]) for w, a, b in zip(some, starts, stops))
             else:  # a word holds the parting character itself
                 self.known.update((w, np.array(self._ids(w), "<u4").tobytes()) for w in some)
 
@@ -166,11 +168,19 @@ class WordTokenizer:
         used = lengths[slots]
         starts = (np.cumsum(lengths) - lengths)[slots]
         total = np.cumsum(used)
-        ids = pool[np.arange(total[-1] if len(total) else 0) + np.repeat(starts - total + used, used)]
+        places = np.repeat((starts - total + used).astype(np.int32), used)
+        places += np.arange(len(places), dtype=np.int32)
+        ids = pool[places]
         last = ends + np.arange(len(sizes))
         return np.diff(total[last], prepend=0), ids
 
 
+@lru_cache(maxsize=1)
+def tokenizer_of(definition: str) -> WordTokenizer:
+    """A tokenizer, made once in a Python worker, with the words it has seen in earlier tasks."""
+    return WordTokenizer(definition)
+
+
 def write_ids(docs: DataFrame, definition: str) -> DataFrame:
     """Encode ``docs`` (doc_id, text) and write their ids in ascending doc_id order.
 
@@ -182,7 +192,7 @@ def write_ids(docs: DataFrame, definition: str) -> DataFrame:
 
     def write(batches):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        tokenizer = WordTokenizer(definition)
+        tokenizer = tokenizer_of(definition)
         left, heads, at, out = np.zeros(0, np.uint32), [], 0, None
         aside_all, sizes_all, total = [], [], 0
 
@@ -197,8 +207,7 @@ def write_ids(docs: DataFrame, definition: str) -> DataFrame:
             out.write(words.astype("<u8").tobytes())
 
         for batch in batches:
-            for start in range(0, len(batch), 500):
-                some = batch.slice(start, 500)
+            for some in by_size(batch, 1, TEXT_AT_ONCE):
                 if out is None:
                     files, path = open_folder(folder)
                     files.create_dir(path, recursive=True)
@@ -265,7 +274,8 @@ def read_ids(files: DataFrame) -> DataFrame:
         yield pa.record_batch({"doc_id": pa.array(doc_ids, pa.int64(), mask=valid == 0), "start": pa.array(start + stops - sizes),
                                "n_tokens": pa.array(sizes), "ids_crc32": pa.array(sums)})
 
-    placed = files.select("path", "start").repartition("path")
+    # The rows are tiny but not the files behind them, so each gets a task of its own.
+    placed = files.select("path", "start").repartition(max(1, files.count()), "path")
     return placed.mapInArrow(read, "doc_id long, start long, n_tokens long, ids_crc32 long")
 
 
