@@ -8,12 +8,14 @@ largest count among its extensions, which shows whether a longer phrase subsumes
 
 Prefixes grow by one word a pass. A phrase can only be frequent if the phrases within it are, so
 a pass skips all others. What is frequent is broadcast as a bit map of fixed size. Two phrases
-may share a bit, which costs some counting but never changes a result. A stripe is spread over
-tasks by its next words, so that of a very common prefix is never in one place.
+may share a bit, which costs some counting but never changes a result. Stripes are shuffled as
+they are. Only those of very common prefixes are parted by next word, so none is ever whole in one place.
 """
 
 from __future__ import annotations
 
+from collections import defaultdict
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -30,6 +32,8 @@ BEST = 2000
 SUBSUMED_PERCENT = 100
 
 BITS = 1 << 26
+HOT_SHARE = 1000  # a prefix is very common from one word in so many on; there can't be more such prefixes
+HOT_PARTS = 64
 TEXT_AT_ONCE = 1 << 24  # bytes of text whose stripes a task merges before it hands them on
 SPACES, BREAKS = b" \t", b".,;:!?\n\v\f\r"
 
@@ -77,9 +81,10 @@ def _frequent(bits: np.ndarray, lang: str, phrases: pa.Array) -> np.ndarray:
     return bits[places >> 5] >> (places & 31).astype(np.uint32) & 1 > 0
 
 
-def merged_stripes(lang: str, texts: pa.Array, maps: list[np.ndarray]) -> pa.RecordBatch:
-    """Stripes of the prefixes of ``len(maps)`` words in ``texts``: lang, prefix, next words and
-    their counts. The maps tell which phrases of one word, two words and so on are frequent."""
+def merged_stripes(lang: str, texts: pa.Array, maps: list[np.ndarray], hot: set[str]) -> pa.RecordBatch:
+    """Stripes of the prefixes of ``len(maps)`` words in ``texts``: lang, prefix, part, next words
+    as one string, and their counts. The maps tell which phrases of one word, two words and so on are
+    frequent. Stripes of ``hot`` prefixes come in parts."""
     _, words, stretch = cut_words(texts, SPACES, BREAKS)
     together = stretch[1:] == stretch[:-1]
     coded = words.dictionary_encode()
@@ -97,24 +102,33 @@ def merged_stripes(lang: str, texts: pa.Array, maps: list[np.ndarray]) -> pa.Rec
         first, last = pairs // max(len(phrases), 1), last[pairs % max(len(phrases), 1)]
         phrases = pc.binary_join_element_wise(phrases.take(first), coded.dictionary.take(last), pa.scalar(" ", pa.large_string()))
     pairs, counts = np.unique(pairs, return_counts=True)
-    prefixes, starts = np.unique(pairs // max(len(phrases), 1), return_index=True)
+    prefixes, nexts = pairs // max(len(phrases), 1), last[pairs % max(len(phrases), 1)]
+    parts = np.zeros(len(pairs), np.int32)
+    common = pc.is_in(phrases, value_set=pa.array(sorted(hot), pa.large_string())).to_numpy(zero_copy_only=False)
+    apart = np.flatnonzero(common[prefixes]) if len(phrases) else parts
+    parts[apart] = [xxhash.xxh32_intdigest(w) % HOT_PARTS for w in coded.dictionary.take(nexts[apart]).to_pylist()]
+    order = np.lexsort((parts, prefixes))
+    prefixes, parts, nexts, counts = (c[order] for c in (prefixes, parts, nexts, counts))
+    starts = np.flatnonzero(np.diff(prefixes * HOT_PARTS + parts, prepend=-1))
     offsets = pa.array(np.append(starts, len(pairs)), pa.int32())
-    nexts = coded.dictionary.take(last[pairs % max(len(phrases), 1)]).cast(pa.string())
+    stripes = pa.ListArray.from_arrays(offsets, coded.dictionary.take(nexts).cast(pa.string()))
     return pa.record_batch({
-        "lang": pa.repeat(pa.scalar(lang), len(prefixes)), "prefix": phrases.take(prefixes).cast(pa.string()),
-        "words": pa.ListArray.from_arrays(offsets, nexts), "counts": pa.ListArray.from_arrays(offsets, pa.array(counts, pa.int64()))})
+        "lang": pa.repeat(pa.scalar(lang), len(starts)), "prefix": phrases.take(prefixes[starts]).cast(pa.string()), "part": parts[starts],
+        "words": pc.binary_join(stripes, " "), "counts": pa.ListArray.from_arrays(offsets, pa.array(counts, pa.int32()))})
 
 
-def longer_phrases(docs: DataFrame, maps, least: int) -> DataFrame:
-    """lang, phrase and count ``n`` of frequent phrases a word longer than those of the last of ``maps`` (broadcast)."""
+def longer_phrases(docs: DataFrame, maps, hot: dict[str, set[str]], least: int) -> DataFrame:
+    """lang, phrase and count ``n`` of frequent phrases a word longer than those of the last of
+    ``maps`` (broadcast). ``hot`` has the very common prefixes by language."""
     def stripes(batches):
         for batch in batches:
             for lang, texts in _by_language(batch):
-                yield merged_stripes(lang, texts, maps.value)
+                yield merged_stripes(lang, texts, maps.value, hot.get(lang, set()))
 
-    found = _texts(docs).mapInArrow(stripes, "lang string, prefix string, words array<string>, counts array<long>")
-    counted = found.select("lang", "prefix", F.inline(F.arrays_zip(F.col("words").alias("word"), F.col("counts").alias("count"))))
-    merged = counted.groupBy("lang", "prefix", "word").agg(F.sum("count").alias("n")).where(F.col("n") >= least)
+    found = _texts(docs).mapInArrow(stripes, "lang string, prefix string, part int, words string, counts array<int>")
+    met = found.repartition("lang", "prefix", "part")
+    counted = met.select("lang", "prefix", "part", F.inline(F.arrays_zip(F.split("words", " ").alias("word"), F.col("counts").alias("count"))))
+    merged = counted.groupBy("lang", "prefix", "part", "word").agg(F.sum("count").alias("n")).where(F.col("n") >= least)
     return merged.select("lang", F.concat_ws(" ", "prefix", "word").alias("phrase"), "n")
 
 
@@ -135,11 +149,15 @@ def collocations(docs: DataFrame, least: int = LEAST, longest: int = LONGEST, be
     spark = docs.sparkSession
     words = written(count_words(docs), "word-counts")
     totals = words.groupBy("lang").agg(F.sum("n").alias("total"))
+    common = (words.agg(F.sum("n")).first()[0] or 0) // HOT_SHARE
     newest = words.where(F.col("n") >= least)
     counted, maps = newest, []
     for _ in range(longest - 1):
         maps.append(bit_map(newest))
-        newest = written(longer_phrases(docs, spark.sparkContext.broadcast(maps), least), "phrase-counts")
+        hot = defaultdict(set)
+        for row in newest.where(F.col("n") > common).collect():
+            hot[row.lang].add(row.phrase)
+        newest = written(longer_phrases(docs, spark.sparkContext.broadcast(maps), hot, least), "phrase-counts")
         counted = counted.unionByName(newest)
 
     counted = counted.withColumn("words", F.split("phrase", " "))
