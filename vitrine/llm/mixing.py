@@ -167,8 +167,9 @@ def mix_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Data
     fractions settled by a hash of the row, so the same input gives the same corpus."""
     rates = mixing_rates(docs, spark.read.parquet(f"{tables_dir}/labels.parquet"))
     chance = F.pmod(F.xxhash64(F.col("doc"), F.lit("mix")), F.lit(1 << 30)) / (1 << 30)
-    copies = rates.select(F.col("doc").alias("mixed_doc"), F.floor(F.col("rate") + chance).cast("int").alias("mixed_copies"))
-    changed = written(copies.where("mixed_copies <> 1"), "mixed-documents")  # most rows stay as they are
-    found = docs.join(changed, F.xxhash64("doc_id", "text") == F.col("mixed_doc"), "left")
-    times = F.explode(F.array_repeat(F.lit(True), F.coalesce("mixed_copies", F.lit(1)))).alias("mixed_copy")
-    return found.select(*[docs[c] for c in docs.columns], times).drop("mixed_copy")
+    copies = rates.select("doc", F.floor(F.col("rate") + chance).cast("int").alias("copies"))
+    changed = written(copies.where("copies <> 1"), "mixed-documents")  # most rows stay as they are
+    found = docs.join(changed, F.xxhash64(docs["doc_id"], docs["text"]) == changed["doc"], "left")
+    times = F.explode(F.array_repeat(F.lit(True), F.coalesce(changed["copies"], F.lit(1))))
+    unused = "_".join(["copy", *docs.columns])  # longer than any column's name
+    return found.select(*[docs[c] for c in docs.columns], times.alias(unused)).drop(unused)

@@ -124,7 +124,10 @@ def contaminated_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """The rows of ``docs`` that quote no window of the benchmark, columns unchanged."""
+    """The rows of ``docs`` that quote no window of the benchmark, columns unchanged.
+
+    Null and empty texts quote nothing and stay, as do repeated rows. A row is known by its id and text.
+    """
     exact, _ = find_phrases(_keyed(docs.select("doc_id", "text")), spark.read.parquet(f"{tables_dir}/benchmark.parquet"))
-    hit = exact.select(F.col("doc").alias("quoting_doc")).distinct()
-    return docs.join(hit, F.xxhash64("doc_id", "text") == F.col("quoting_doc"), "left_anti")
+    hit = exact.select("doc").distinct()
+    return docs.join(hit, F.xxhash64(docs["doc_id"], docs["text"]) == hit["doc"], "left_anti")

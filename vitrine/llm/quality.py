@@ -117,6 +117,7 @@ def fit_quality_model(docs: DataFrame, labels: DataFrame) -> QualityModel:
     """Fit on about LABELLED_ROWS documents with a quality label and POOL_ROWS without one,
     both chosen by a hash of the id. With labels of one kind only, every document gets
     the share of good ones as its score."""
+    docs = docs.select("doc_id", *INPUTS)
     labels = labels.where("quality is not null and doc_id is not null").groupBy("doc_id").agg(F.min("quality").alias("quality"))
     n_labels, n_docs = labels.count(), docs.count()
     order = F.pmod(F.xxhash64(F.col("doc_id")), F.lit(1 << 30)) / (1 << 30)
@@ -159,13 +160,17 @@ def quality(model: QualityModel) -> Column:
 
 
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Quality score of every document, and whether it is good enough to keep."""
+    """Quality score of every document, and whether it is good enough to keep.
+
+    Null texts are scored as empty ones and null metadata as a value of its own; repeated rows get equal scores.
+    """
     docs = spark.read.parquet(f"{tables_dir}/documents.parquet")
     model = fit_quality_model(docs, spark.read.parquet(f"{tables_dir}/labels.parquet"))
     return docs.select("doc_id", quality(model).alias("found")).select("doc_id", "found.*")
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """The rows of ``docs`` that the classifier keeps, columns unchanged."""
+    """The rows of ``docs`` that the classifier keeps, columns unchanged. Null texts are judged as
+    empty ones; repeated rows stay or go together."""
     model = fit_quality_model(docs, spark.read.parquet(f"{tables_dir}/labels.parquet"))
     return docs.where(quality(model)["keep"])

@@ -17,6 +17,7 @@ from itertools import combinations, repeat
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,6 +27,7 @@ from vitrine.llm.storage import written
 SHINGLE_WORDS = 3
 RADIUS = 2  # two of four parts agree only while at most two bits differ
 BUCKET_SIZE = 4096
+COMPARED_AT_ONCE = 1 << 20  # a fingerprint with 64 others is one comparison
 
 BITS_SET = np.array([[byte >> (7 - bit) & 1 for bit in range(8)] for byte in range(256)], np.int64)
 LANES = 256 * np.arange(8)
@@ -181,8 +183,10 @@ def near_links(distinct: DataFrame, radius: int = RADIUS, bucket_size: int = BUC
     def link(batches):
         for batch in batches:
             members = batch.column(0)
-            for at in range(0, len(members), 2000):
-                buckets = [np.array(x, np.int64).view(np.uint64) for x in members[at:at + 2000].to_pylist()]
+            sizes = pc.list_value_length(members).to_numpy().astype(np.int64)
+            cuts = np.flatnonzero(np.diff(np.cumsum(sizes * ((sizes + 63) // 64)) // COMPARED_AT_ONCE)) + 1
+            for at, end in zip([0, *cuts.tolist()], [*cuts.tolist(), len(members)]):
+                buckets = [np.array(x, np.int64).view(np.uint64) for x in members[at:end].to_pylist()]
                 a, b = bucket_links(buckets, radius)
                 yield pa.record_batch({"a": a.view(np.int64), "b": b.view(np.int64)})
 
@@ -233,9 +237,18 @@ def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """One row of ``docs`` per near-duplicate group, that of the smallest doc_id, columns unchanged.
 
-    Rows without a doc_id stay, as nothing tells them apart. Of rows that repeat the
-    smallest id, all with its text stay.
+    A row is known by its id and text, so repeated ids with other texts are documents of their own. Rows
+    without an id take part and only stay where their group has no other. Of repeated rows one stays. Null
+    and empty texts are one group.
     """
-    groups = near_duplicates(docs.select("doc_id", "text"))
-    others = groups.where("doc_id <> component_id").select(F.col("doc_id").alias("other_id")).distinct()
-    return docs.join(written(others, "near-duplicates"), F.col("doc_id") == F.col("other_id"), "left_anti")
+    row = F.xxhash64(docs["doc_id"], docs["text"])
+    rows = docs.select(row.alias("row"), F.col("doc_id").alias("id"), "text")
+    groups = near_duplicates(rows.select(F.col("row").alias("doc_id"), "text")).select(F.col("doc_id").alias("row"), "component_id")
+    groups = written(groups.groupBy("row", "component_id").agg(F.count("*").alias("copies")), "row-groups")
+    order = F.struct(F.col("id").isNull().alias("no_id"), "id", "row")
+    kept = groups.join(rows.select("row", "id").distinct(), "row").groupBy("component_id").agg(F.min(order)["row"].alias("row"))
+    kept = written(groups.join(kept, ["row", "component_id"]).select("row", "copies"), "kept-rows")
+    single, repeated = kept.where("copies = 1"), kept.where("copies > 1")
+    # Only repeated rows have to meet, and each task first drops its own repeats.
+    return docs.join(single, row == single["row"], "left_semi").unionByName(
+        docs.join(repeated, row == repeated["row"], "left_semi").dropDuplicates(["doc_id", "text"]))

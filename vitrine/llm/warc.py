@@ -25,6 +25,7 @@ from vitrine.llm.storage import open_folder, shared_folder, written
 
 ARCHIVE_BYTES = 1 << 30  # an archive file ends with the record that reaches this size
 READ_BYTES = 16 << 20  # one read covers at most about this much
+TASK_BYTES = 32 << 20  # records that a task reads
 GAP_BYTES = 256 << 10  # unwanted bytes worth reading over to save a read
 
 INDEX = "path string, offset long, length long, page_id long, url string, digest string"
@@ -155,7 +156,9 @@ def read_records(index: DataFrame) -> DataFrame:
                             names=["page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "payload"])
                 at = end
 
-    placed = index.select("path", "offset", "length", "page_id").repartitionByRange("path", "offset").sortWithinPartitions("path", "offset")
+    # The rows are tiny but not the records behind them, so the number of tasks follows from the bytes to read.
+    tasks = 1 + (index.agg(F.sum("length")).first()[0] or 0) // TASK_BYTES
+    placed = index.select("path", "offset", "length", "page_id").repartitionByRange(tasks, "path", "offset").sortWithinPartitions("path", "offset")
     return placed.mapInArrow(read, "page_id long, payload_bytes long, payload_digest string, record_type string, "
                                    "refers_to long, payload binary")
 
