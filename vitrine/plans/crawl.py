@@ -33,7 +33,7 @@ from vitrine.operators.facet_attributes import facet_attributes
 from vitrine.operators.links import XML, category_entries, no_trail, page_edges, sitemap_entries, sitemap_locations
 from vitrine.plans import staged as ST
 from vitrine.schemas import LINK_COLUMNS, PRODUCT_COLUMNS, SITEMAP, TABLE
-from vitrine.session import fresh_dir
+from vitrine.session import fresh_dir, stored
 from vitrine.sources import routing
 from vitrine.sources.sinks import read_catalog, write_catalog, write_rejects
 from vitrine.sources.tables import HOST_SQL, keep_latest, read_table, snapshot
@@ -336,11 +336,16 @@ def resolve_links_job(spark, tables_dir):
 
 
 def nav_links_job(spark, tables_dir):
+    """Menu links of the start pages; no other page is parsed."""
     crawl = Crawl.of(spark, tables_dir)
-    seeds = crawl.seeds.select("url").distinct()
-    e = crawl.edges.where(F.col("kind") == "nav").join(seeds.withColumnRenamed("url", "src_url"), "src_url")
-    hrefs = crawl.pages.select(F.col("url").alias("src_url"), F.posexplode("seed.nav").alias("pos", "href"))
-    return e.join(hrefs.select("src_url", F.col("pos").cast("int").alias("pos"), "href"), ["src_url", "pos"]).select(
+    starts = routing.seed_frontier(stored_urls(crawl.shop_pages), crawl.crawl_starts, crawl.site_profiles)
+    # Written first, so that Spark knows how few they are and leaves the page bodies where they lie.
+    starts = stored(starts.select("page_id").distinct(), "start-ids")
+    routed = crawl.routed.join(starts, "page_id", "left_semi").withColumn("url", urls.identity("url"))
+    pages = stored(parse_pages(routed), "start-pages")
+    links = page_edges(pages.where(F.col("error").isNull())).where(F.col("kind") == "nav")
+    hrefs = pages.select(F.col("url").alias("src_url"), F.posexplode("seed.nav").alias("pos", "href"))
+    return links.join(hrefs.select("src_url", F.col("pos").cast("int").alias("pos"), "href"), ["src_url", "pos"]).select(
         "src_url", "pos", "href", "dst_url", "dst_stage", "kind"
     )
 
