@@ -37,6 +37,11 @@ def clean(c: Column | str) -> Column:
     return strip(F.regexp_replace(no_newlines, _RUNS, " "))
 
 
+def without_space(c: Column | str) -> Column:
+    """``c`` with all white space removed."""
+    return F.regexp_replace(col_of(c), _RUNS, "")
+
+
 def first(arr: Column | str, default: Column | None = None) -> Column:
     """First element, or ``''`` (or ``default``) when the array is empty or null."""
     return F.coalesce(F.try_element_at(col_of(arr), F.lit(1)), blank() if default is None else default)

@@ -16,10 +16,11 @@ from vitrine import schemas
 from vitrine.functions import urls
 from vitrine.functions.text import blank, strip
 from vitrine.operators import products as PR
+from vitrine.operators.suggested_locators import FIELDS, suggest_locators
 from vitrine.operators.versions import VALUES, daily_captures, merge_captures, read_versions
 from vitrine.plans import staged as ST
-from vitrine.plans.crawl import Crawl
-from vitrine.session import fresh_dir
+from vitrine.plans.crawl import Crawl, stored_urls
+from vitrine.session import fresh_dir, stored
 from vitrine.sources.sinks import read_catalog, read_rejects, write_catalog, write_rejects
 from vitrine.sources.routing import attach_domain
 from vitrine.sources.tables import keep_best, keep_latest, read_table
@@ -189,6 +190,15 @@ def price_index(spark, tables_dir):
     return monthly_index(prior_captures(spark, tables_dir).unionByName(staged_captures(spark, tables_dir)))
 
 
+def suggest_locators_job(spark, tables_dir):
+    """Elements of the stored product pages that hold what earlier runs captured of the products."""
+    pages = read_table(spark, tables_dir, "shop_pages")
+    captures = latest_captures(read_table(spark, tables_dir, "prior_products")).withColumnRenamed("product_url", "url")
+    # Pages are chosen by id first, so that only the bodies of known products are read into the join.
+    wanted = stored(captures.join(stored_urls(pages), "url").select("page_id", "domain_url", *FIELDS), "captured-pages")
+    return suggest_locators(pages.select("page_id", "html").join(wanted, "page_id"))
+
+
 def reject_summary(spark, tables_dir):
     log = read_table(spark, tables_dir, "reject_history")
     return log.groupBy("profile", "reason", "run_date").agg(
