@@ -15,7 +15,8 @@ Outputs are durable and restart-safe:
 * keyed results (latest price, hourly counts) are streaming aggregations in
   update mode; ``foreachBatch`` overwrites the folder of its own ``batch_id``,
   so a replayed batch rewrites the same files, and readers take each key's
-  row from the newest batch;
+  row from the newest batch; every so often all current rows are folded into one
+  table, after which earlier updates are no longer read;
 * ``stream_catalog`` writes the five catalog tables per batch the same way.
 
 Each ``*_job(spark, tables_dir)`` runs its stream to the end of the available
@@ -41,6 +42,7 @@ from vitrine.sources.routing import attach_domain
 from vitrine.sources.tables import is_folder, read_table, table_path
 
 STREAM_FILE = "page_stream.parquet"
+FOLD_EVERY = 20  # batches of updates after which a keyed stream's current rows are written whole
 
 
 def staged_stream(spark: SparkSession, tables_dir: str, max_files: int = 1) -> DataFrame:
@@ -162,14 +164,37 @@ def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
 
 
-def latest_by_batch(spark: SparkSession, path: str, keys: list[str]) -> DataFrame:
-    """Each key's row from the newest batch that updated it."""
-    updates = spark.read.parquet(path)
-    value_cols = [c for c in updates.columns if c not in keys and c != "batch_id"]
-    latest = updates.groupBy(*keys).agg(F.max_by(F.struct(*value_cols), F.col("batch_id")).alias("v"))
+def _newest_folded(spark: SparkSession, path: str, before: int | None) -> int | None:
+    """The last batch that is folded into a complete table, looking only at those earlier than ``before``."""
+    done = spark._jvm.org.apache.hadoop.fs.Path(f"{path}/folded/*/_SUCCESS")
+    found = done.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(done) or []
+    batches = [int(status.getPath().getParent().getName()) for status in found]
+    return max((b for b in batches if before is None or b < before), default=None)
+
+
+def current_rows(spark: SparkSession, path: str, keys: list[str], before: int | None = None) -> DataFrame:
+    """Each key's row from the newest batch that updated it, with its ``batch_id``.
+
+    Reads the newest folded table (of a batch earlier than ``before``, if given) and the updates since.
+    """
+    folded = _newest_folded(spark, path, before)
+    updates = spark.read.parquet(f"{path}/updates")
+    if folded is not None:
+        updates = updates.where(F.col("batch_id") > folded).unionByName(spark.read.parquet(f"{path}/folded/{folded}"))
+    values = [c for c in updates.columns if c not in keys]
+    latest = updates.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col("batch_id")).alias("v"))
     return latest.select(*keys, "v.*")
 
 
+def write_updates(df: DataFrame, path: str, batch_id: int, keys: list[str], fold_every: int = FOLD_EVERY) -> None:
+    """Write the rows that a batch updated. Every ``fold_every`` batches, all keys' current rows are written as
+    one table, so that reading never goes through more than that many batches. A replayed batch writes the same."""
+    write_batch(df, f"{path}/updates", batch_id)
+    if (batch_id + 1) % fold_every == 0:
+        current = current_rows(df.sparkSession, path, keys, before=batch_id)
+        current.write.mode("overwrite").parquet(f"{path}/folded/{batch_id}")
+
+
 def latest_price_stream(stream: DataFrame) -> DataFrame:
     """Current price per product URL by latest fetch time (ties: larger page_id); update mode."""
     parsed = parsed_stream(stream, "product").where(F.col("fetched_at").isNotNull())
@@ -190,17 +215,17 @@ def hourly_arrival_stream(stream: DataFrame) -> DataFrame:
 
 def _keyed_job(spark, tables_dir, name, build, keys) -> DataFrame:
     base = fresh_dir(spark, name)
-    out, ckpt = f"{base}/updates", f"{base}/checkpoint"
+    out, ckpt = f"{base}/rows", f"{base}/checkpoint"
 
     def builder():
         return (
             build(staged_stream(spark, tables_dir)).writeStream.outputMode("update")
             .option("checkpointLocation", ckpt)
-            .foreachBatch(lambda df, batch_id: write_batch(df, out, batch_id))
+            .foreachBatch(lambda df, batch_id: write_updates(df, out, batch_id, keys))
         )
 
     _run(builder)
-    return latest_by_batch(spark, out, keys)
+    return current_rows(spark, out, keys).drop("batch_id")
 
 
 def stream_latest_prices_job(spark, tables_dir):
