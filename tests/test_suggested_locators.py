@@ -6,6 +6,7 @@ import re
 from collections import Counter
 
 import duckdb
+import pytest
 from vitrine.operators.suggested_locators import FIELDS, page_elements, suggest_locators
 from vitrine.plans import history
 
@@ -58,12 +59,14 @@ def test_counts_and_shares(spark):
     assert suggest_locators(products(spark, [])).collect() == []
 
 
-def test_stored_shops_match_plain_pairing_of_tags(spark, sf001):
-    tables = {n: os.path.join(sf001, f"{n}.parquet") for n in ("prior_products", "shop_pages")}
+@pytest.mark.parametrize("name", ["sf0.01", "odd"])
+def test_stored_shops_match_plain_pairing_of_tags(spark, data_root, name):
+    folder = os.path.join(data_root, name)
+    tables = {n: os.path.join(folder, f"{n}.parquet") for n in ("prior_products", "shop_pages")}
     pages = dict(duckdb.sql(f"""
         SELECT split_part(url, '#', 1) AS u, html FROM '{tables["shop_pages"]}'
         QUALIFY row_number() OVER (PARTITION BY u ORDER BY fetched_at DESC NULLS LAST, page_id DESC) = 1""").fetchall())
-    latest = history.latest_prior_products(spark, sf001).collect()
+    latest = history.latest_prior_products(spark, folder).collect()
     compared, matched = Counter(), Counter()
     for row in latest:
         html = pages.get(row.product_url)
@@ -73,6 +76,6 @@ def test_stored_shops_match_plain_pairing_of_tags(spark, sf001):
             if value and html is not None:
                 compared[row.domain_url, field] += 1
                 matched.update((row.domain_url, field, *place) for place, text in elements.items() if text == value)
-    got = history.suggest_locators_job(spark, sf001).collect()
+    got = history.suggest_locators_job(spark, folder).collect()
     assert {tuple(r)[:5]: (r.pages, r.matched) for r in got} == {k: (compared[k[:2]], n) for k, n in matched.items()}
     assert len(got) == len(matched) > 100
