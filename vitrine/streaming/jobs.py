@@ -1,11 +1,15 @@
 """Structured Streaming jobs over staged pages.
 
-Pages arrive with their layout and stage. Every job parses each arriving page
-once (the same Arrow UDF as the batch jobs), drops the body, and only then
-removes replays with streaming ``dropDuplicates`` on ``page_id``: the state
-holds keys only and the state shuffle never carries page bodies. No watermark
-is set, so late rows still count; state therefore grows with the number of
-distinct pages (use the RocksDB state store provider on a cluster).
+Pages arrive with their layout and stage. Every job first removes replays with
+streaming ``dropDuplicates`` on ``page_id``, whose state holds keys only. That
+shuffle also deals the bodies out evenly for the parse that follows: each page
+once, with the same Arrow UDF as the batch jobs. No watermark is set, so late
+rows still count; state therefore grows with the number of distinct pages (use
+the RocksDB state store provider on a cluster).
+
+A micro-batch takes up files by their size, not their number. Every batch opens and
+commits the state of all partitions, however few rows it brings, so a table of many
+small files must not turn into as many batches.
 
 Outputs are durable and restart-safe:
 
@@ -42,17 +46,18 @@ from vitrine.sources.routing import attach_domain
 from vitrine.sources.tables import is_folder, read_table, table_path
 
 STREAM_FILE = "page_stream.parquet"
+BATCH_BYTES = 1 << 30  # stored bytes of pages that one micro-batch takes up
 FOLD_EVERY = 20  # batches of updates after which a keyed stream's current rows are written whole
 
 
-def staged_stream(spark: SparkSession, tables_dir: str, max_files: int = 1) -> DataFrame:
+def staged_stream(spark: SparkSession, tables_dir: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
     """The staged page table of ``tables_dir`` as a stream, with its declared schema.
 
-    A table stored as a folder is read file by file, those that arrive later included. One
-    stored as a single file is picked out of ``tables_dir`` by name.
+    Of a table stored as a folder, a micro-batch reads files of ``batch_bytes`` in all (at least one
+    file), those that arrive later included. One stored as a single file is picked out of ``tables_dir`` by name.
     """
     read_table(spark, tables_dir, "page_stream")  # refuses a table of another shape
-    reader = spark.readStream.schema(schemas.PAGE_STREAM).option("maxFilesPerTrigger", max_files)
+    reader = spark.readStream.schema(schemas.PAGE_STREAM).option("maxBytesPerTrigger", batch_bytes)
     path = table_path(tables_dir, "page_stream")
     if is_folder(spark, path):
         return reader.parquet(path)
@@ -60,18 +65,17 @@ def staged_stream(spark: SparkSession, tables_dir: str, max_files: int = 1) -> D
 
 
 def parsed_stream(stream: DataFrame, stage: str) -> DataFrame:
-    """Rows of ``stage`` parsed once, body dropped, replays removed (keyed state on page_id)."""
-    rows = stream.where(F.col("stage") == stage)
+    """Rows of ``stage``, replays removed (keyed state on page_id), parsed once, body dropped."""
+    rows = stream.where(F.col("stage") == stage).dropDuplicates(["page_id"])
     if stage == "product":
         rows = PR.add_raw_captures(rows)
-    parsed = extract_fields(rows, P.stage_locators(stage), profile="profile").drop("html")
-    return parsed.dropDuplicates(["page_id"])
+    return extract_fields(rows, P.stage_locators(stage), profile="profile").drop("html")
 
 
 def parsed_all_stages(stream: DataFrame) -> DataFrame:
     """Listing and product rows parsed in one pass: ``listing`` and ``raw`` (product) structs."""
     # Locators are keyed by layout and stage, so each page is read for its own stage only.
-    rows = PR.add_raw_captures(stream).withColumn("layout_stage", F.concat_ws("/", "profile", "stage"))
+    rows = PR.add_raw_captures(stream.dropDuplicates(["page_id"])).withColumn("layout_stage", F.concat_ws("/", "profile", "stage"))
     locators = {}
     for name, profile in P.PROFILES.items():
         locators[f"{name}/listing"] = {f"listing_{k}": v for k, v in profile.listing.items()}
@@ -82,9 +86,7 @@ def parsed_all_stages(stream: DataFrame) -> DataFrame:
     def part(prefix):
         return F.struct(*[F.col(f"located.{n}").alias(n[len(prefix):]) for n in names if n.startswith(prefix)])
 
-    return parsed.select("*", part("listing_").alias("listing"), part("product_").alias("raw")).drop(
-        "located"
-    ).dropDuplicates(["page_id"])
+    return parsed.select("*", part("listing_").alias("listing"), part("product_").alias("raw")).drop("located")
 
 
 def _run(query_builder, restarts: int = 1) -> None:
