@@ -9,6 +9,7 @@ from vitrine.streaming import jobs
 STREAMS = {
     "catalog": (jobs.parsed_all_stages, "append"),
     "hourly arrivals": (jobs.hourly_arrival_stream, "update"),
+    "product visits": (jobs.product_visit_stream, "append"),
 }
 
 
