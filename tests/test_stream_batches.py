@@ -10,6 +10,7 @@ STREAMS = {
     "catalog": (jobs.parsed_all_stages, "append"),
     "hourly arrivals": (jobs.hourly_arrival_stream, "update"),
     "product visits": (jobs.product_visit_stream, "append"),
+    "rejects": (jobs.reject_stream, "append"),
 }
 
 
