@@ -11,6 +11,7 @@ STREAMS = {
     "hourly arrivals": (jobs.hourly_arrival_stream, "update"),
     "product visits": (jobs.product_visit_stream, "append"),
     "rejects": (jobs.reject_stream, "append"),
+    "latest prices": (jobs.latest_price_stream, "update"),
 }
 
 
