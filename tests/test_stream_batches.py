@@ -12,6 +12,7 @@ STREAMS = {
     "product visits": (jobs.product_visit_stream, "append"),
     "rejects": (jobs.reject_stream, "append"),
     "latest prices": (jobs.latest_price_stream, "update"),
+    "product feed": (jobs.product_feed_stream, "append"),
 }
 
 
