@@ -91,7 +91,7 @@ def suggest_locators(products: DataFrame) -> DataFrame:
     """
     values = F.array(*[F.struct(F.lit(f).alias("field"), without_space(f).alias("value")) for f in FIELDS])
     filled = products.where("html is not null").select("domain_url", "html", F.filter(values, lambda v: v.value != "").alias("captured"))
-    filled = spread(filled.where(F.size("captured") > 0))
+    filled = spread(filled.where(F.size("captured") > 0), "captured", products.count())
     longest = F.array_max(F.transform("captured", lambda v: F.char_length(v.value)))
     parsed = filled.select("domain_url", "captured", F.pandas_udf(_elements, ELEMENTS).asNondeterministic()("html", longest).alias("elements"))
 
