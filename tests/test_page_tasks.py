@@ -1,5 +1,8 @@
 """How page bodies are dealt over tasks, parsed and put away."""
 
+import gc
+
+from vitrine.operators import htmltree
 from vitrine.session import PAGES_PER_TASK, spread
 
 
@@ -9,3 +12,16 @@ def test_no_task_parses_many_more_pages_than_others(spark):
         lambda rows: [sum(1 for _ in rows)]).collect()
     assert sizes[0] == sum(sizes[1]) == 20 * PAGES_PER_TASK
     assert max(sizes[1]) < 1.2 * PAGES_PER_TASK
+
+
+def test_a_read_page_leaves_nothing_to_the_garbage_collector():
+    gc.collect()
+    gc.disable()
+    try:
+        doc = htmltree.parse_html("<div><p>a<b>b</b></p><ul><li>c</ul></div>" * 20)
+        assert htmltree.evaluate(doc, doc.root, htmltree.text(htmltree.d("b"))) == ["b"] * 20
+        doc.release()
+        del doc
+        assert gc.collect() == 0
+    finally:
+        gc.enable()
