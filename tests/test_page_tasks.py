@@ -3,6 +3,7 @@
 import gc
 
 from vitrine.operators import htmltree
+from vitrine.plans.crawl import Crawl
 from vitrine.session import PAGES_PER_TASK, spread
 
 
@@ -25,3 +26,9 @@ def test_a_read_page_leaves_nothing_to_the_garbage_collector():
         assert gc.collect() == 0
     finally:
         gc.enable()
+
+
+def test_crawl_stages_read_only_the_columns_they_use(spark, sf001):
+    crawl = Crawl.of(spark, sf001)
+    for stage in (crawl.pages, crawl.edges, crawl.nodes, crawl.visited):
+        assert "ReadSchema: struct<profile:string>" in stage.select("profile")._jdf.queryExecution().toString()
