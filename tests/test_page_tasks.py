@@ -3,6 +3,7 @@
 import gc
 
 from vitrine.operators import htmltree
+from vitrine.plans import history
 from vitrine.plans.crawl import Crawl
 from vitrine.session import PAGES_PER_TASK, spread
 
@@ -32,3 +33,10 @@ def test_crawl_stages_read_only_the_columns_they_use(spark, sf001):
     crawl = Crawl.of(spark, sf001)
     for stage in (crawl.pages, crawl.edges, crawl.nodes, crawl.visited):
         assert "ReadSchema: struct<profile:string>" in stage.select("profile")._jdf.queryExecution().toString()
+
+
+def test_bodies_of_captured_products_move_once_and_unsorted(spark, sf001):
+    pages = history.captured_pages(spark, sf001)
+    plan = pages._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning(page_id") == 2 and "Sort" not in plan
+    assert pages.count() == pages.select("page_id").distinct().count() > 0

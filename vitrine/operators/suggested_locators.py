@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vitrine.functions.text import without_space
-from vitrine.session import spread, stored
+from vitrine.session import stored
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -83,7 +83,7 @@ def suggest_locators(products: DataFrame) -> DataFrame:
     """Elements that held a captured value, per shop and field: domain_url, field, tag, css_class, nth,
     pages (products compared), matched and share.
 
-    products: domain_url, html and the captured ``FIELDS``, one row per product. Blank or null values and
+    products: domain_url, html and the captured ``FIELDS``, one row per product, dealt evenly over tasks. Blank or null values and
     pages without a body are not compared; a body that cannot be parsed matches nothing.
 
     An element is named by its tag, its class attribute as written and its place among the page's elements
@@ -91,7 +91,7 @@ def suggest_locators(products: DataFrame) -> DataFrame:
     """
     values = F.array(*[F.struct(F.lit(f).alias("field"), without_space(f).alias("value")) for f in FIELDS])
     filled = products.where("html is not null").select("domain_url", "html", F.filter(values, lambda v: v.value != "").alias("captured"))
-    filled = spread(filled.where(F.size("captured") > 0), "captured", products.count())
+    filled = filled.where(F.size("captured") > 0)
     longest = F.array_max(F.transform("captured", lambda v: F.char_length(v.value)))
     parsed = filled.select("domain_url", "captured", F.pandas_udf(_elements, ELEMENTS).asNondeterministic()("html", longest).alias("elements"))
 

@@ -20,7 +20,7 @@ from vitrine.operators.suggested_locators import FIELDS, suggest_locators
 from vitrine.operators.versions import VALUES, daily_captures, merge_captures, read_versions
 from vitrine.plans import staged as ST
 from vitrine.plans.crawl import Crawl, stored_urls
-from vitrine.session import fresh_dir, stored
+from vitrine.session import fresh_dir, spread, stored
 from vitrine.sources.sinks import read_catalog, read_rejects, write_catalog, write_rejects
 from vitrine.sources.routing import attach_domain
 from vitrine.sources.tables import keep_best, keep_latest, read_table
@@ -190,13 +190,20 @@ def price_index(spark, tables_dir):
     return monthly_index(prior_captures(spark, tables_dir).unionByName(staged_captures(spark, tables_dir)))
 
 
-def suggest_locators_job(spark, tables_dir):
-    """Elements of the stored product pages that hold what earlier runs captured of the products."""
+def captured_pages(spark, tables_dir):
+    """Bodies of the stored product pages with what earlier runs captured of the products."""
     pages = read_table(spark, tables_dir, "shop_pages")
     captures = latest_captures(read_table(spark, tables_dir, "prior_products")).withColumnRenamed("product_url", "url")
-    # Pages are chosen by id first, so that only the bodies of known products are read into the join.
+    # Pages are chosen by id first. The bodies then move once, into the tasks that read them, and are not sorted.
     wanted = stored(captures.join(stored_urls(pages), "url").select("page_id", "domain_url", *FIELDS), "captured-pages")
-    return suggest_locators(pages.select("page_id", "html").join(wanted, "page_id"))
+    products = wanted.count()
+    bodies = spread(pages.select("page_id", "html"), "page_id", products)
+    return bodies.join(spread(wanted, "page_id", products).hint("shuffle_hash"), "page_id")
+
+
+def suggest_locators_job(spark, tables_dir):
+    """Elements of the stored product pages that hold what earlier runs captured of the products."""
+    return suggest_locators(captured_pages(spark, tables_dir))
 
 
 def reject_summary(spark, tables_dir):
