@@ -2,8 +2,11 @@
 
 from pyspark.sql import functions as F
 
+from pages import CARD_PRODUCT
+from pages import staged as pages_of
 from vitrine.operators import products as PR
 from vitrine.plans import crawl, staged
+from vitrine.streaming import jobs
 
 
 def _plan(df):
@@ -25,6 +28,11 @@ def test_filter_on_parsed_fields_does_not_parse_twice(spark, sf001):
     assert _plan(df).count("ArrowEvalPython [parse_batch") == 1
 
 
+def test_rejects_parse_once(spark):
+    page = {"url": "https://x.example/p/1.html", "html": CARD_PRODUCT, "profile": "card_store", "stage": "product"}
+    assert _plan(jobs.reject_stream(pages_of(spark, [page]))).count("ArrowEvalPython [parse_batch") == 1
+
+
 def test_scan_prunes_columns_and_pushes_filters(spark, sf001):
     df = staged.late_arrivals(spark, sf001)
     plan = df._jdf.queryExecution().executedPlan().toString()
