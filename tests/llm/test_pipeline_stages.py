@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from vitrine.llm import mixing, phrases, quality, simhash
+from vitrine.llm.storage import written
 
 ITEM = "which colour does the quiet river take when evening light falls on old stone"
 # Names that the stages use for columns of their own.
@@ -53,6 +54,14 @@ def test_one_row_of_each_near_duplicate_group_stays(spark, corpus):
     assert {t or None for _, t in found} == {t or None for _, t in rows}
 
 
+def test_dropping_near_duplicates_looks_up_few_rows(spark, corpus, monkeypatch):
+    stored = {}
+    monkeypatch.setattr(simhash, "written", lambda df, name: stored.setdefault(name, written(df, name)))
+    found = simhash.drop_near_duplicates(spark, corpus[1], corpus[0])
+    looked_up = [t.count() for name, t in stored.items() if f"vitrine-{name}-" in " ".join(found.inputFiles())]
+    assert found.count() > 300 and looked_up and max(looked_up) < 10
+
+
 def test_only_quoting_documents_go(spark, corpus):
     found = kept(phrases.drop_contaminated, spark, corpus)
     assert sorted(found, key=str) == sorted([r for r in corpus[2] if r[0] != 502], key=str)

@@ -246,9 +246,11 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str)
     groups = near_duplicates(rows.select(F.col("row").alias("doc_id"), "text")).select(F.col("doc_id").alias("row"), "component_id")
     groups = written(groups.groupBy("row", "component_id").agg(F.count("*").alias("copies")), "row-groups")
     order = F.struct(F.col("id").isNull().alias("no_id"), "id", "row")
-    kept = groups.join(rows.select("row", "id").distinct(), "row").groupBy("component_id").agg(F.min(order)["row"].alias("row"))
-    kept = written(groups.join(kept, ["row", "component_id"]).select("row", "copies"), "kept-rows")
-    single, repeated = kept.where("copies = 1"), kept.where("copies > 1")
+    first = groups.join(rows.select("row", "id").distinct(), "row").groupBy("component_id").agg(F.min(order)["row"].alias("row"))
+    marked = groups.join(first.withColumn("stays", F.lit(True)), ["row", "component_id"], "left")
+    # Most rows stay as they are, so only the others are looked up and texts seldom have to move.
+    changed = written(marked.where("stays is null or copies > 1").select("row", "stays"), "changed-rows")
+    repeated = changed.where("stays")
     # Only repeated rows have to meet, and each task first drops its own repeats.
-    return docs.join(single, row == single["row"], "left_semi").unionByName(
+    return docs.join(changed, row == changed["row"], "left_anti").unionByName(
         docs.join(repeated, row == repeated["row"], "left_semi").dropDuplicates(["doc_id", "text"]))
