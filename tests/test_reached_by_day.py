@@ -66,3 +66,17 @@ def test_stored_shops_added_in_weeks_end_as_the_full_walk(spark, sf001):
     got = reached.read_reached(spark, path).where("depth is not null").drop("first_day")
     expected = {tuple(r) for r in whole.nodes.select(*got.columns).collect()}
     assert {tuple(r) for r in got.collect()} == expected and 0 < early < len(expected)
+
+
+def test_a_days_fetches_are_read_for_their_links_only(spark, sf001, monkeypatch):
+    located, extract = set(), crawl.extract_fields
+
+    def noted(pages, locators, **options):
+        located.update(name for fields in locators.values() for name in fields)
+        return extract(pages, locators, **options)
+
+    monkeypatch.setattr(crawl, "extract_fields", noted)
+    whole = crawl.Crawl.of(spark, sf001)
+    path = fresh_dir(spark, "reached-test")
+    assert reached.record_fetches(whole.routed.limit(20), path)
+    assert {name.split("_")[0] for name in located} == {"seed", "listing"}

@@ -26,6 +26,7 @@ from vitrine.sources import routing
 from vitrine.sources.tables import exists, keep_latest, read_table
 
 UNDATED = -1  # fetches without a time come before the first day
+LINKING = ("seed", "listing")  # stages whose fields hold the links between pages
 NODE = "profile string, stage string, url string"
 LOGS = {
     "fetched": "profile string, url string, run int",
@@ -53,7 +54,7 @@ def record_fetches(routed: DataFrame, path: str) -> list[int]:
     """
     spark = routed.sparkSession
     dated = routed.withColumn("url", urls.identity("url")).withColumn("run", F.coalesce(F.unix_date(F.to_date("fetched_at")), F.lit(UNDATED)))
-    parsed = parse_pages(dated).select("run", "url", "page_id", "fetched_at", "profile", "seed", "listing", "sitemap_locs", "error")
+    parsed = parse_pages(dated, LINKING).select("run", "url", "page_id", "fetched_at", "profile", "seed", "listing", "sitemap_locs", "error")
     pages = stored(keep_latest(parsed, ["run", "url"]), "fetched-pages")
     _replace_days(pages.select("profile", "url", "run"), path, "fetched")
     days = sorted(row.run for row in pages.select("run").distinct().collect())
